@@ -31,19 +31,14 @@ def wall_clock_instant(c, tz: str = NEW_YORK) -> Column:
 
     Anything else (fractional seconds, other layouts, impossible dates) gives
     NULL. A repeated autumn hour resolves to its first (daylight) occurrence;
-    a time inside the skipped spring hour moves forward by the gap.
+    a time inside the skipped spring hour moves forward by the gap. The zone
+    is appended to the text and parsed with it, so the session time zone
+    plays no part. The expression is deliberately small: the optimizer
+    copies it into every filter and projection that uses the column.
     """
     s = _col(c)
-    ts = F.try_make_timestamp(
-        _int_part(s, 1, 4),
-        _int_part(s, 6, 2),
-        _int_part(s, 9, 2),
-        _int_part(s, 12, 2),
-        _int_part(s, 15, 2),
-        F.substring(s, 18, 2).try_cast("decimal(8,6)"),
-        F.lit(tz),
-    )
-    return F.when(s.rlike(WALL_CLOCK_PATTERN), ts)
+    guarded = F.when(s.rlike(WALL_CLOCK_PATTERN), s)
+    return F.try_to_timestamp(F.concat(guarded, F.lit(f" {tz}")), F.lit("yyyy-MM-dd HH:mm:ss VV"))
 
 
 def is_bad_time_text(text, parsed) -> Column:
@@ -62,8 +57,7 @@ def hour_floor(c) -> Column:
     are whole hours (such as New York), and keeps the two repeated autumn
     hours apart.
     """
-    e = F.unix_seconds(_col(c))
-    return F.timestamp_seconds(e - F.pmod(e, F.lit(3600)))
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(c)) / 3600) * 3600)
 
 
 def instant_from_epoch(c) -> Column:

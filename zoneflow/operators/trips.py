@@ -28,14 +28,18 @@ def parse_trip_records(raw: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     local wall clock in ``tz`` of the exact form ``yyyy-MM-dd HH:mm:ss``; a
     non-empty time that fails that form (fractional seconds included) makes
     the whole record malformed. All other fields keep their text unchanged.
+
+    The two parsed times are produced by a one-row generator. The optimizer
+    pushes filters below projections by copying their expressions, which
+    would re-run the parse for every later filter and derived column; behind
+    the generator each time is parsed exactly once per row.
     """
+    other = [c for c in TRIP_FIELDS if c not in TIME_FIELDS]
     text = raw.select(*[blank_to_null(c).alias(c) for c in TRIP_FIELDS])
     parsed = text.select(
-        *[
-            (wall_clock_instant(F.col(c), tz) if c in TIME_FIELDS else F.col(c)).alias(c)
-            for c in TRIP_FIELDS
-        ],
+        *other,
         *[F.col(c).alias(f"_{c}_text") for c in TIME_FIELDS],
+        F.inline(F.array(F.struct(*[wall_clock_instant(F.col(c), tz).alias(c) for c in TIME_FIELDS]))),
     )
     malformed = is_bad_time_text(f"_{TIME_FIELDS[0]}_text", TIME_FIELDS[0]) | is_bad_time_text(
         f"_{TIME_FIELDS[1]}_text", TIME_FIELDS[1]
