@@ -190,3 +190,12 @@ def station_zone_links(stations: DataFrame, zones: DataFrame) -> DataFrame:
     return stations.join(zones, on="zone_id", how="inner").select(
         "station_id", "zone_id", "station_lat", "station_lng", "zone_lat", "zone_lng"
     )
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a dimension for broadcast when it holds at most ``max_rows`` rows.
+
+    The count is taken on the table as given (cheap for a stored table); a
+    larger table is returned unmarked and joined by shuffle instead.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -26,6 +26,7 @@ from zoneflow.operators import stations as st
 from zoneflow.operators import trips as tr
 from zoneflow.operators import weather as wx
 from zoneflow.plans import jobs
+from zoneflow.streaming import jobs as sj
 from zoneflow.sources.readers import read_parquet, read_table, read_trip_records, read_weather_obs
 from zoneflow.sources.schemas import CLEAN_TRIP_COLUMNS, PANEL_COLUMNS
 from zoneflow.sources.storage import new_output_dir, shared_root
@@ -424,3 +425,83 @@ def weather_run_colors(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_month_weather_bands(spark: SparkSession, root: str) -> DataFrame:
     return ex.zone_month_weather_bands(ex.zone_month_slice(panel_table(spark, root)))
+
+
+# ---------------------------------------------------------------- streaming and incremental jobs
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_output_dir(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_clean_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming job over the trip records; run, then restarted from its checkpoint."""
+    table, checkpoint = _stream_dirs(spark, "stream_clean_trips")
+    source = sj.StreamSource(root, glob="rides.parquet")
+    for _ in range(2):
+        sj.stream_clean_trips(spark, source, table, checkpoint)
+    return read_parquet(spark, table).select(*CLEAN_TRIP_COLUMNS)
+
+
+def stream_station_hour_demand(spark: SparkSession, root: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "stream_station_hour_demand")
+    source = sj.StreamSource(root, glob="rides.parquet")
+    for _ in range(2):
+        counts = sj.stream_station_hour_demand(spark, source, table, checkpoint)
+    return counts.read().select("start_station_id", "started_at_full", "station_demand")
+
+
+def _stored_grid_stations(spark: SparkSession, root: str) -> DataFrame:
+    path = new_output_dir(spark, "grid_stations")
+    st_path = f"{path}/stations"
+    jobs.write_parquet(st.grid_zones(st.station_endpoints(clean_trip_table(spark, root))), st_path)
+    return st.broadcast_if_small(read_parquet(spark, st_path))
+
+
+def stream_zone_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+    stations = _stored_grid_stations(spark, root)
+    table, checkpoint = _stream_dirs(spark, "stream_zone_hour_counts")
+    source = sj.StreamSource(root, glob="rides.parquet")
+    for _ in range(2):
+        counts = sj.stream_zone_hour_counts(spark, source, stations, table, checkpoint)
+    return counts.read().select("zone_id", "time", "demand", "supply")
+
+
+def stream_weather_hours(spark: SparkSession, root: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "stream_weather_hours")
+    source = sj.StreamSource(root, glob="weather_obs.parquet")
+    for _ in range(2):
+        sj.stream_weather_hours(spark, source, table, checkpoint)
+    return read_parquet(spark, table)
+
+
+def stream_lookup_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming request answering against the stored panel; run, then restarted."""
+    panel_path = new_output_dir(spark, "panel")
+    jobs.write_parquet(panel_table(spark, root), panel_path)
+    panel = read_parquet(spark, panel_path)
+    table, checkpoint = _stream_dirs(spark, "stream_lookup_snapshots")
+    source = sj.StreamSource(root, glob="lookups.parquet")
+    for _ in range(2):
+        sj.stream_lookup_snapshots(spark, source, panel, table, checkpoint)
+    return read_parquet(spark, table).select("lookup_id", "zone_id", "time", "demand", "supply")
+
+
+def zone_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental job: merge each start month of trips into stored zone-hour counts.
+
+    Every month is applied in order, then the first month is applied again,
+    which the applied-batch log turns into a no-op.
+    """
+    stations = _stored_grid_stations(spark, root)
+    table_path = new_output_dir(spark, "zone_counts_upsert")
+    records = trip_records(spark, root)
+    table = sj.upsert_zone_counts_by_month(spark, records, stations, table_path)
+    first = table.applied().orderBy("seq").select("batch").first()
+    if first is not None:
+        sj.upsert_zone_counts_by_month(spark, records, stations, table_path, months=[first["batch"].removeprefix("month-")])
+    current = table.read()
+    if current is None:
+        return spark.createDataFrame([], "zone_id int, time timestamp, demand bigint, supply bigint")
+    return current.select("zone_id", "time", "demand", "supply")
