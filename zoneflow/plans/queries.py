@@ -324,11 +324,23 @@ def approx_median_abs_error(spark: SparkSession, root: str) -> DataFrame:
     return fc.approx_median_abs_error(test, prediction="lag_24")
 
 
+_FITS: dict[tuple[str, str], tuple] = {}
+
+
 def _fitted(spark: SparkSession, root: str):
-    base = new_output_dir(spark, "forecast")
-    features = feature_table(spark, root).checkpoint()
-    model, scored, report = jobs.forecast_job(features, f"{base}/model")
-    return base, model, scored, report
+    """Fit, save and score the forecaster for ``root`` once per Spark application.
+
+    The forecast metrics, the held-out scores and the persistence check all
+    use the same 400-tree fit; it is kept (with the folder it was saved to)
+    for the life of the application instead of being refitted for each.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _FITS:
+        base = new_output_dir(spark, "forecast")
+        features = feature_table(spark, root).checkpoint()
+        model, scored, report = jobs.forecast_job(features, f"{base}/model")
+        _FITS[key] = (base, model, scored.checkpoint(), report)
+    return _FITS[key]
 
 
 def forecast_net_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -350,8 +362,9 @@ def save_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     """Job: fit and save the forecaster, load it back, score test rows with both."""
     base, model, scored, _ = _fitted(spark, root)
     reloaded = fc.load_model(f"{base}/model")
-    _, test = feat.train_test(feature_table(spark, root))
-    again = fc.predict(reloaded, test).select("zone_id", "time", F.col("prediction").alias("reloaded_prediction"))
+    again = fc.predict(reloaded, scored.drop("prediction")).select(
+        "zone_id", "time", F.col("prediction").alias("reloaded_prediction")
+    )
     return scored.select("zone_id", "time", "prediction").join(again, on=["zone_id", "time"], how="inner")
 
 
