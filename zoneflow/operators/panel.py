@@ -51,6 +51,49 @@ def zone_supply(station_counts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def trip_end_counts(clean: DataFrame) -> DataFrame:
+    """Departures and arrivals per (station, hour) from one pass over the trips.
+
+    Each trip yields its two ends (start station and start hour, end station
+    and end hour) from a generator, and one partial aggregation counts both,
+    so the trips are scanned once and shuffled as station-hour partial counts.
+    """
+    ends = F.explode(
+        F.array(
+            F.struct(
+                F.col("start_station_id").alias("station_id"),
+                F.col("started_at_full").alias("time"),
+                F.lit(1).alias("departure"),
+            ),
+            F.struct(
+                F.col("end_station_id").alias("station_id"),
+                F.col("ended_at_full").alias("time"),
+                F.lit(0).alias("departure"),
+            ),
+        )
+    )
+    e = clean.select(ends.alias("_e")).select("_e.*").filter(F.col("station_id").isNotNull())
+    return e.groupBy("station_id", "time").agg(
+        F.sum("departure").cast("long").alias("demand"),
+        F.sum(1 - F.col("departure")).cast("long").alias("supply"),
+    )
+
+
+def zone_counts_from_stations(station_counts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Station-hour departures and arrivals summed per (zone, hour); unknown stations drop."""
+    joined = station_counts.join(stations.select("station_id", "zone_id"), on="station_id", how="inner")
+    return joined.groupBy("zone_id", "time").agg(
+        F.sum("demand").cast("long").alias("demand"), F.sum("supply").cast("long").alias("supply")
+    )
+
+
+def panel_from_trips(grid: DataFrame, clean: DataFrame, stations: DataFrame) -> DataFrame:
+    """The dense panel straight from clean trips: one trip scan, then the grid join."""
+    counts = zone_counts_from_stations(trip_end_counts(clean), stations)
+    joined = grid.join(counts, on=["zone_id", "time"], how="left")
+    return joined.na.fill(0, subset=["demand", "supply"]).select(*PANEL_COLUMNS)
+
+
 def zone_hour_counts(demand: DataFrame, supply: DataFrame) -> DataFrame:
     """Departures and arrivals per (zone, hour) where either occurs, 0 for the other.
 

@@ -114,10 +114,8 @@ def kmeans_zones_job(
 
 def panel_job(clean: DataFrame, weather: DataFrame, stations: DataFrame, zones: DataFrame, out: str) -> JobReport:
     """Clean trips, clean weather, stations and zones -> the dense panel at ``out``."""
-    demand = pn.zone_demand(pn.station_demand(clean), stations)
-    supply = pn.zone_supply(pn.station_supply(clean), stations)
     grid = pn.zone_time_grid(zones, weather)
-    panel, rows = _counted(pn.build_panel(grid, demand, supply), "panel")
+    panel, rows = _counted(pn.panel_from_trips(grid, clean, st.broadcast_if_small(stations)), "panel")
     write_parquet(panel, out)
     return JobReport("zone_hour_panel", {"panel": out}, {"rows": rows.get["rows"]}).log()
 

@@ -59,9 +59,7 @@ def panel_from(spark: SparkSession, root: str, stations: DataFrame, legacy_shift
     clean = clean_trip_table(spark, root)
     zones = st.zone_table(stations)
     weather = clean_weather_table(spark, root, legacy_shift=legacy_shift)
-    demand = pn.zone_demand(pn.station_demand(clean), stations)
-    supply = pn.zone_supply(pn.station_supply(clean), stations)
-    return pn.build_panel(pn.zone_time_grid(zones, weather), demand, supply)
+    return pn.panel_from_trips(pn.zone_time_grid(zones, weather), clean, stations)
 
 
 def panel_table(spark: SparkSession, root: str, legacy_shift: bool = False) -> DataFrame:

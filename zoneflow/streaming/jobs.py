@@ -147,18 +147,20 @@ def stream_station_hour_demand(spark: SparkSession, source: StreamSource, table_
 def zone_hour_increments(clean: DataFrame, stations: DataFrame) -> DataFrame:
     """One (zone, hour, departures, arrivals) row per trip end at a known station.
 
-    The station table is a fixed dimension (one row per station); pass it
-    through :func:`zoneflow.operators.stations.broadcast_if_small` to have it
+    Both ends of a trip come out of one generator and meet the station table
+    in a single join. The station table is a fixed dimension (one row per
+    station); pass it through
+    :func:`zoneflow.operators.stations.broadcast_if_small` to have it
     broadcast to the tasks of every micro-batch after a size check.
     """
-    dim = stations.select("station_id", "zone_id")
-    starts = clean.join(dim, clean["start_station_id"] == dim["station_id"], "inner").select(
-        "zone_id", F.col("started_at_full").alias("time"), F.lit(1).alias("demand"), F.lit(0).alias("supply")
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at_full").alias("time"), F.lit(1).alias("demand"), F.lit(0).alias("supply")),
+            F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at_full").alias("time"), F.lit(0).alias("demand"), F.lit(1).alias("supply")),
+        )
     )
-    ends = clean.join(dim, clean["end_station_id"] == dim["station_id"], "inner").select(
-        "zone_id", F.col("ended_at_full").alias("time"), F.lit(0).alias("demand"), F.lit(1).alias("supply")
-    )
-    return starts.unionByName(ends)
+    e = clean.select(ends.alias("_e")).select("_e.*")
+    return e.join(stations.select("station_id", "zone_id"), on="station_id", how="inner").select("zone_id", "time", "demand", "supply")
 
 
 def sum_zone_hours(increments: DataFrame) -> DataFrame:
