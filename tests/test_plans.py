@@ -39,3 +39,16 @@ def test_trip_cleaning_parses_each_time_once(spark, data_dir):
     plan = physical(q.clean_trip_table(spark, f"{data_dir}/sf0.001"))
     parses = [ln for ln in plan.splitlines() if ln.startswith("Output") or ln.startswith("Arguments")]
     assert sum(ln.count("gettimestamp(") for ln in parses) == 2
+
+
+def test_monthly_batches_prune_partitions(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from zoneflow.plans import jobs
+
+    out = str(tmp_path / "clean_by_month")
+    jobs.clean_trips_job(q.trip_records(spark, f"{data_dir}/sf0.001"), out, by_month=True)
+    batch = read_parquet(spark, out).filter(F.col("start_month") == "2023-07")
+    plan = physical(batch)
+    assert "PartitionFilters: [isnotnull(start_month" in plan and "EqualTo(start_month" not in plan.split("PartitionFilters")[0]
+    assert batch.select("start_month").distinct().collect()[0][0] == "2023-07"

@@ -142,3 +142,9 @@ def utc_calendar(c) -> dict:
         "day_of_week": F.pmod(day + 3, F.lit(7)).cast("int"),
         "month": F.month(F.date_from_unix_date(day.cast("int"))),
     }
+
+
+def local_month(c, tz: str = NEW_YORK) -> Column:
+    """The calendar month (``yyyy-MM``) of an instant in ``tz``, independent of the session zone."""
+    utc_wall = F.timestamp_add("SECOND", F.unix_seconds(_col(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall), "yyyy-MM")

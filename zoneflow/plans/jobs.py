@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow import NEW_YORK
+from zoneflow.functions.times import local_month
 from zoneflow.operators import features as feat
 from zoneflow.operators import forecast as fc
 from zoneflow.operators import panel as pn
@@ -46,16 +47,21 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def clean_trips_job(records: DataFrame, out: str) -> JobReport:
+def clean_trips_job(records: DataFrame, out: str, by_month: bool = False) -> JobReport:
     """Parsed trip records -> clean trips at ``out``; reports rows before and after the filter.
 
     ``records`` are the non-malformed parsed rows (see
     :func:`zoneflow.operators.trips.parse_trip_records`). The write consumes
     every column, so malformed-row detection of CSV sources sees full rows.
+    With ``by_month`` the table is partitioned by the New York start month
+    (``start_month=yyyy-MM`` folders), so monthly jobs read only their month.
     """
     parsed, before = _counted(records, "parsed_trips")
     clean, after = _counted(tr.clean_trips(parsed), "clean_trips")
-    write_parquet(clean, out)
+    if by_month:
+        write_parquet(clean.withColumn("start_month", local_month("started_at")), out, partition_by=["start_month"])
+    else:
+        write_parquet(clean, out)
     report = JobReport("clean_trips", {"clean_trips": out})
     report.figures = {"rows_before_filter": before.get["rows"], "rows_after_filter": after.get["rows"]}
     return report.log()

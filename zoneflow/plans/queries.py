@@ -506,12 +506,13 @@ def zone_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
     which the applied-batch log turns into a no-op.
     """
     stations = _stored_grid_stations(spark, root)
-    table_path = new_output_dir(spark, "zone_counts_upsert")
-    records = trip_records(spark, root)
-    table = sj.upsert_zone_counts_by_month(spark, records, stations, table_path)
+    base = new_output_dir(spark, "zone_counts_upsert")
+    jobs.clean_trips_job(trip_records(spark, root), f"{base}/clean_trips", by_month=True)
+    clean = read_parquet(spark, f"{base}/clean_trips")
+    table = sj.upsert_zone_counts_by_month(spark, clean, stations, f"{base}/counts")
     first = table.applied().orderBy("seq").select("batch").first()
     if first is not None:
-        sj.upsert_zone_counts_by_month(spark, records, stations, table_path, months=[first["batch"].removeprefix("month-")])
+        sj.upsert_zone_counts_by_month(spark, clean, stations, f"{base}/counts", months=[first["batch"].removeprefix("month-")])
     current = table.read()
     if current is None:
         return spark.createDataFrame([], "zone_id int, time timestamp, demand bigint, supply bigint")

@@ -215,31 +215,24 @@ def stream_lookup_snapshots(
 
 
 def upsert_zone_counts_by_month(
-    spark: SparkSession, records: DataFrame, stations: DataFrame, table_path: str, months: list[str] | None = None
+    spark: SparkSession, clean_by_month: DataFrame, stations: DataFrame, table_path: str, months: list[str] | None = None
 ) -> KeyedTable:
-    """Merge each month of trips (by start month) into the stored zone-hour counts.
-
-    Each month is one batch: its clean trips are counted per zone and hour
-    and added to the stored counts of the keys it touches. The applied-batch
-    log makes a re-run of a month a no-op. Records whose start time does not
-    parse belong to no month and count nowhere. ``months`` (``yyyy-MM``)
-    defaults to every month present, in order.
+    """Merge each month of clean trips (by start month) into the stored zone-hour counts.
+
+    ``clean_by_month`` is a clean trip table partitioned by ``start_month``
+    (see :func:`zoneflow.plans.jobs.clean_trips_job`), so each month's batch
+    reads only its own partition. Each month is one batch: its trips are
+    counted per zone and hour and added to the stored counts of the keys it
+    touches. The applied-batch log makes a re-run of a month a no-op.
+    Records whose start time does not parse belong to no month and count
+    nowhere. ``months`` (``yyyy-MM``) defaults to every month present, in
+    order.
     """
     table = KeyedTable(spark, table_path, ["zone_id", "time"], ["demand", "supply"])
-    tagged = tr.clean_trips(records).withColumn("_month", _start_month("started_at"))
     if months is None:
-        months = [r[0] for r in tagged.select("_month").distinct().orderBy("_month").collect() if r[0] is not None]
+        months = [r[0] for r in clean_by_month.select("start_month").distinct().orderBy("start_month").collect() if r[0] is not None]
     for m in months:
-        batch = tagged.filter(F.col("_month") == m).drop("_month")
+        batch = clean_by_month.filter(F.col("start_month") == m).drop("start_month")
         seq = int(m.replace("-", ""))
         table.add_counts(sum_zone_hours(zone_hour_increments(batch, stations)), batch=f"month-{m}", seq=seq)
     return table
-
-
-def _start_month(c: str):
-    """The New York calendar month (yyyy-MM) of an instant, independent of the session zone."""
-    utc_wall = F.timestamp_add(
-        "SECOND", F.unix_seconds(F.col(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
-    local = F.convert_timezone(F.lit("UTC"), F.lit(NEW_YORK), utc_wall)
-    return F.date_format(local, "yyyy-MM")
