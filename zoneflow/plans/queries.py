@@ -41,10 +41,12 @@ def trip_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_trip_table(spark: SparkSession, root: str) -> DataFrame:
+    """Clean trips as a lazy plan: parsed, 0-24 h rides, hour buckets."""
     return tr.clean_trips(trip_records(spark, root))
 
 
 def clean_weather_table(spark: SparkSession, root: str, legacy_shift: bool = False) -> DataFrame:
+    """Clean hourly city weather as a lazy plan (true or doubly shifted hours)."""
     return wx.clean_weather(read_weather_obs(spark, root), legacy_shift=legacy_shift)
 
 
@@ -68,6 +70,7 @@ def panel_table(spark: SparkSession, root: str, legacy_shift: bool = False) -> D
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The model-ready feature table over the grid-zone panel."""
     return feat.build_features(panel_table(spark, root))
 
 
@@ -89,10 +92,12 @@ def clean_trip_files_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Duration and validity flag of every parsed trip record, before the duration filter."""
     return tr.trip_durations(trip_records(spark, root))
 
 
 def clean_trips_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 earliest clean trips by start time: a quick look at the cleaning output."""
     return ex.preview(clean_trip_table(spark, root), 20, "started_at")
 
 
@@ -104,20 +109,24 @@ def clean_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """One whole observation per hour: the row with the smallest condition code."""
     return wx.dedupe_weather(read_weather_obs(spark, root), key="dt").select(
         *read_weather_obs(spark, root).columns
     )
 
 
 def weather_instants(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw observation with the true instant of its epoch seconds."""
     return wx.weather_instants(read_weather_obs(spark, root))
 
 
 def weather_time_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """True and doubly shifted instant of each distinct observation hour, for comparing with older outputs."""
     return wx.legacy_weather_times(read_weather_obs(spark, root))
 
 
 def visibility_forward_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and forward-filled visibility over the whole hourly series."""
     return wx.visibility_fill(read_weather_obs(spark, root))
 
 
@@ -125,35 +134,43 @@ def visibility_forward_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Both complete ends of every clean trip as station records."""
     return st.station_endpoints(clean_trip_table(spark, root))
 
 
 def distinct_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct (id, name, latitude text, longitude text) station record."""
     return st.distinct_endpoints(station_endpoints(spark, root))
 
 
 def station_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One name and numeric position per station id, derived from the trips."""
     return st.station_dimension(distinct_endpoints(spark, root))
 
 
 def grid_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Station table with deterministic 0.05-degree grid zones, for exact downstream results."""
     return st.grid_zones(station_endpoints(spark, root))
 
 
 def list_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Serving: all stations with their zone and coordinates."""
     return sv.list_stations(grid_zones(spark, root))
 
 
 def list_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Serving: all zones with their centre positions (mean of their stations)."""
     return sv.list_zones(st.zone_table(grid_zones(spark, root)))
 
 
 def nearest_centroid_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's nearest zone centre and the distance to it."""
     stations = grid_station_table(spark, root)
     return st.nearest_centre(stations, st.zone_table(stations))
 
 
 def station_zone_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each station paired with its zone centre, for drawing links on the map."""
     stations = grid_station_table(spark, root)
     return st.station_zone_links(stations, st.zone_table(stations))
 
@@ -176,22 +193,27 @@ def zone_centroids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Departures per start station and start hour."""
     return pn.station_demand(clean_trip_table(spark, root))
 
 
 def station_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per end station and end hour."""
     return pn.station_supply(clean_trip_table(spark, root))
 
 
 def zone_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Departures per grid zone and hour."""
     return pn.zone_demand(station_demand(spark, root), grid_station_table(spark, root))
 
 
 def zone_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per grid zone and hour."""
     return pn.zone_supply(station_supply(spark, root), grid_station_table(spark, root))
 
 
 def zone_time_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every zone crossed with every clean weather hour: the panel's skeleton."""
     zones = st.zone_table(grid_station_table(spark, root))
     weather = clean_weather_table(spark, root).select("time")
     return pn.zone_time_grid(zones, weather)
@@ -210,6 +232,7 @@ def zone_hour_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_time_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The panel rebuilt on doubly shifted weather hours, to reproduce outputs made before the correction."""
     return panel_table(spark, root, legacy_shift=True)
 
 
@@ -236,6 +259,7 @@ def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of each preparation stage, from raw trips to the panel."""
     records = trip_records(spark, root)
     stations = grid_station_table(spark, root)
     zones = st.zone_table(stations)
@@ -262,62 +286,76 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def net_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Net demand label per zone and hour: departures minus arrivals."""
     return feat.net_demand(panel_table(spark, root)).select("zone_id", "time", "label")
 
 
 def net_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Net supply per zone and hour as the map shows it: arrivals minus departures."""
     return feat.net_supply(panel_table(spark, root)).select("zone_id", "time", "net_supply")
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """UTC hour, weekday, month and weekend flag of each panel hour."""
     return feat.calendar_features(panel_table(spark, root)).select(
         "zone_id", "time", "hour", "day_of_week", "month", "is_weekend"
     )
 
 
 def weather_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric code of each weather condition, in alphabetical order."""
     return feat.encode_weather(read_weather_obs(spark, root))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
+    """Net demand 1, 24 and 168 rows earlier in the same zone."""
     labelled = feat.net_demand(panel_table(spark, root))
     return feat.lag_features(labelled).select("zone_id", "time", "label", "lag_1", "lag_24", "lag_168")
 
 
 def rolling_mean_3h(spark: SparkSession, root: str) -> DataFrame:
+    """Mean net demand over the current and two previous rows of the zone."""
     return feat.rolling_mean(feat.net_demand(panel_table(spark, root)), 3).select("zone_id", "time", "rolling_3h_mean")
 
 
 def rolling_max_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Largest net demand over the current and 23 previous rows of the zone."""
     return feat.rolling_max(feat.net_demand(panel_table(spark, root)), 24).select("zone_id", "time", "rolling_24h_max")
 
 
 def first_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Change of net demand from the zone's previous row."""
     return feat.first_difference(feat.net_demand(panel_table(spark, root))).select("zone_id", "time", "delta_1h")
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
+    """The model-ready table: label, zone, calendar, lag and rolling features."""
     return feature_table(spark, root)
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature row tagged train (before 2023-10-01 UTC) or test."""
     return feat.time_split(feature_table(spark, root)).select("zone_id", "time", "split")
 
 
 def split_time_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """First and last hour and row count of the train and test sets."""
     return feat.split_time_ranges(feat.time_split(feature_table(spark, root)))
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 13 model features of each row as one ordered array of doubles."""
     return feat.feature_arrays(feature_table(spark, root))
 
 
 def seasonal_naive_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Error measures of the same-hour-yesterday baseline on the test rows."""
     _, test = feat.train_test(feature_table(spark, root))
     return fc.regression_metrics(test, prediction="lag_24")
 
 
 def approx_median_abs_error(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median absolute error of the baseline, for test sets too large to sort."""
     _, test = feat.train_test(feature_table(spark, root))
     return fc.approx_median_abs_error(test, prediction="lag_24")
 
@@ -352,6 +390,7 @@ def forecast_net_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_held_out(spark: SparkSession, root: str) -> DataFrame:
+    """Forecaster predictions for every test row."""
     _, _, scored, _ = _fitted(spark, root)
     return scored.select("zone_id", "time", "label", "prediction")
 
@@ -370,47 +409,57 @@ def save_forecast_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Serving: every zone's panel row at exactly the requested instant."""
     return sv.zone_snapshot(panel_table(spark, root))
 
 
 def zone_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Every zone with its counts at the requested instant (NULL when none)."""
     stations = grid_station_table(spark, root)
     snapshot = sv.zone_snapshot(panel_from(spark, root, stations))
     return sv.zone_metrics(st.zone_table(stations), snapshot)
 
 
 def station_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Every station with its zone's counts at the requested instant."""
     stations = grid_station_table(spark, root)
     snapshot = sv.zone_snapshot(panel_from(spark, root, stations))
     return sv.station_metrics(stations, snapshot)
 
 
 def snapshot_json(spark: SparkSession, root: str) -> DataFrame:
+    """Serving response: each zone's snapshot row as a JSON object of strings."""
     return sv.snapshot_json(sv.zone_snapshot(panel_table(spark, root)))
 
 
 def lookup_instants(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged request's time text as an instant, repairing a '+' lost to URL decoding."""
     return sv.lookup_instants(read_table(spark, root, "lookups"))
 
 
 def picker_instants(spark: SparkSession, root: str) -> DataFrame:
+    """The map's New York date and hour pickers as the requested instant."""
     return sv.picker_instants(read_table(spark, root, "lookups"))
 
 
 def batch_zone_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """All logged requests answered at once: the zone counts at each request's instant."""
     requests = sv.lookup_instants(read_table(spark, root, "lookups"))
     return sv.snapshots_for_requests(requests, panel_table(spark, root))
 
 
 def imbalance_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, the most negative and most positive zone net supply."""
     return sv.imbalance_extent(panel_table(spark, root))
 
 
 def imbalance_score(spark: SparkSession, root: str) -> DataFrame:
+    """Each zone-hour net supply on its hour's diverging colour scale, from 0 to 1."""
     return sv.imbalance_score(panel_table(spark, root))
 
 
 def weather_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, the city weather shown beside the map."""
     return sv.weather_summary(panel_table(spark, root))
 
 
@@ -418,23 +467,28 @@ def weather_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct weather conditions of the panel with their number of hours."""
     return ex.weather_categories(panel_table(spark, root))
 
 
 def zone_month_slice(spark: SparkSession, root: str) -> DataFrame:
+    """One zone's net demand, counts and condition for one UTC month, for plotting."""
     return ex.zone_month_slice(panel_table(spark, root))
 
 
 def weather_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each zone's hourly weather collapsed into intervals of unchanged condition."""
     return ex.weather_runs(panel_table(spark, root)).select("zone_id", "weather_main", "start_time", "end_time")
 
 
 def weather_run_colors(spark: SparkSession, root: str) -> DataFrame:
+    """Weather runs tagged with their display colour."""
     runs = ex.weather_runs(panel_table(spark, root))
     return ex.weather_run_colors(runs).select("zone_id", "weather_main", "start_time", "end_time", "color")
 
 
 def zone_month_weather_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Coloured weather bands of one zone-month, behind its net demand series."""
     return ex.zone_month_weather_bands(ex.zone_month_slice(panel_table(spark, root)))
 
 
@@ -456,6 +510,7 @@ def stream_clean_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_station_hour_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming job: running departures per start station and hour; run, then restarted."""
     table, checkpoint = _stream_dirs(spark, "stream_station_hour_demand")
     source = sj.StreamSource(root, glob="rides.parquet")
     for _ in range(2):
@@ -471,6 +526,7 @@ def _stored_grid_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_zone_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming job: running departures and arrivals per zone and hour; run, then restarted."""
     stations = _stored_grid_stations(spark, root)
     table, checkpoint = _stream_dirs(spark, "stream_zone_hour_counts")
     source = sj.StreamSource(root, glob="rides.parquet")
@@ -480,6 +536,7 @@ def stream_zone_hour_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_weather_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming job: one weather row per hour as observations arrive; run, then restarted."""
     table, checkpoint = _stream_dirs(spark, "stream_weather_hours")
     source = sj.StreamSource(root, glob="weather_obs.parquet")
     for _ in range(2):
