@@ -354,6 +354,12 @@ def seasonal_naive_metrics(spark: SparkSession, root: str) -> DataFrame:
     return fc.regression_metrics(test, prediction="lag_24")
 
 
+def zone_error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone, the error measures of the same-hour-yesterday baseline on the test rows."""
+    _, test = feat.train_test(feature_table(spark, root))
+    return fc.regression_metrics(test, prediction="lag_24", by=("zone_id",))
+
+
 def approx_median_abs_error(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median absolute error of the baseline, for test sets too large to sort."""
     _, test = feat.train_test(feature_table(spark, root))
