@@ -29,9 +29,13 @@ def read_trip_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_weather_obs(spark: SparkSession, root: str) -> DataFrame:
-    """The raw weather observations with the declared 28-column types."""
+    """The raw weather observations with the declared 28-column types.
+
+    A field that does not convert to its declared type becomes NULL and the
+    row stays, as in the permissive CSV read.
+    """
     obs = read_table(spark, root, "weather_obs")
-    return obs.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WEATHER_SCHEMA.fields])
+    return obs.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in WEATHER_SCHEMA.fields])
 
 
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
