@@ -204,12 +204,12 @@ def station_supply(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_demand(spark: SparkSession, root: str) -> DataFrame:
     """Departures per grid zone and hour."""
-    return pn.zone_demand(station_demand(spark, root), grid_station_table(spark, root))
+    return pn.zone_demand(station_demand(spark, root), grid_zones(spark, root))
 
 
 def zone_supply(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per grid zone and hour."""
-    return pn.zone_supply(station_supply(spark, root), grid_station_table(spark, root))
+    return pn.zone_supply(station_supply(spark, root), grid_zones(spark, root))
 
 
 def zone_time_grid(spark: SparkSession, root: str) -> DataFrame:
