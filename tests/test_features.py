@@ -58,16 +58,22 @@ def test_build_features_warm_up(spark):
 
 
 def test_causal_features_ignore_own_label(spark):
+    changed_at = 1_672_531_200 + 190 * 3600
     base = panel_rows(spark, {1: 200})
-    changed = base.withColumn("demand", F.when(F.col("time") == F.timestamp_seconds(F.lit(1_672_531_200 + 190 * 3600)), 99).otherwise(F.col("demand")))
-    a = feat.build_features(base, causal=True).orderBy("time").collect()
-    b = feat.build_features(changed, causal=True).orderBy("time").collect()
+    changed = base.withColumn(
+        "demand", F.when(F.unix_seconds("time") == changed_at, 99).otherwise(F.col("demand"))
+    )
     cols = ["lag_1", "lag_24", "lag_168", "rolling_3h_mean", "rolling_24h_max", "delta_1h"]
-    idx = [i for i, r in enumerate(a) if r.time == b[i].time and (r.time.timestamp() if False else True)]
-    for i in idx:
-        ra, rb = a[i], b[i]
-        if int(ra.time.replace(tzinfo=None).timestamp()) <= 1_672_531_200 + 190 * 3600:
-            assert [ra[c] for c in cols] == [rb[c] for c in cols]
+
+    def upto(df):
+        out = feat.build_features(df, causal=True).filter(F.unix_seconds("time") <= changed_at)
+        return {r.time: [r[c] for c in cols] for r in out.collect()}
+
+    before, after = upto(base), upto(changed)
+    assert before and before == after
+    # Without the shift, the row's own label reaches its rolling features.
+    plain = feat.build_features(changed).filter(F.unix_seconds("time") == changed_at).first()
+    assert plain.rolling_24h_max == 99
 
 
 def test_weather_encoding(spark):
