@@ -31,14 +31,15 @@ def wall_clock_instant(c, tz: str = NEW_YORK) -> Column:
 
     Anything else (fractional seconds, other layouts, impossible dates) gives
     NULL. A repeated autumn hour resolves to its first (daylight) occurrence;
-    a time inside the skipped spring hour moves forward by the gap. The zone
-    is appended to the text and parsed with it, so the session time zone
-    plays no part. The expression is deliberately small: the optimizer
-    copies it into every filter and projection that uses the column.
+    a time inside the skipped spring hour moves forward by the gap. The text
+    is parsed on the UTC axis (an explicit +00:00 offset, so the session time
+    zone plays no part) and then read as ``tz`` local time. The expression is
+    deliberately small: the optimizer may copy it into later filters.
     """
     s = _col(c)
     guarded = F.when(s.rlike(WALL_CLOCK_PATTERN), s)
-    return F.try_to_timestamp(F.concat(guarded, F.lit(f" {tz}")), F.lit("yyyy-MM-dd HH:mm:ss VV"))
+    utc_wall = F.try_to_timestamp(F.concat(guarded, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX"))
+    return F.to_utc_timestamp(utc_wall, tz)
 
 
 def is_bad_time_text(text, parsed) -> Column:
