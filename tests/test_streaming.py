@@ -89,3 +89,19 @@ def test_keyed_table_is_idempotent(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7), (2, 1)]
     assert table.replace_keys(spark.createDataFrame([(2, 9)], "k int, n long"), "b3", 3)
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7), (2, 9)]
+
+
+def test_lookup_stream_answers_each_request(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src = f"{base}/in"
+    schema = "lookup_id bigint, received_at timestamp, time_param string, pick_year int, pick_month int, pick_day int, pick_hour int"
+    land(spark, src, [[(1, None, "2023-07-14T08:00:00.000-04:00", None, None, None, None)],
+                      [(2, None, "2023-07-14T12:00:00Z", None, None, None, None), (3, None, "now", None, None, None, None)]], schema)
+    panel = spark.createDataFrame([(z, 1689336000, z, 0) for z in (1, 2)], "zone_id int, e long, demand long, supply long").select(
+        "zone_id", F.timestamp_seconds("e").alias("time"), "demand", "supply"
+    )
+    source = sj.StreamSource(src, max_files_per_trigger=1)
+    for _ in range(2):
+        sj.stream_lookup_snapshots(spark, source, panel, f"{base}/out", f"{base}/ck", salt_buckets=4)
+    got = sorted((r.lookup_id, r.zone_id, r.demand) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [(1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 2, 2)]

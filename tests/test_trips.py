@@ -66,3 +66,17 @@ def test_hour_buckets(spark):
     clean = tr.clean_trips(tr.parse_trip_records(raw(spark, rows)))
     r = clean.select(F.unix_seconds("started_at_full"), F.unix_seconds("ended_at_full")).first()
     assert tuple(r) == (1699160400, 1699160400)
+
+
+def test_cleaning_job_reports_counts(spark, tmp_path):
+    from zoneflow.plans import jobs
+
+    rows = [
+        ("a", "x", "2023-05-01 10:00:00", "2023-05-01 10:10:00"),
+        ("b", "x", "2023-05-01 10:00:00", "2023-05-01 09:00:00"),
+        ("c", "x", "bad", "2023-05-01 10:10:00"),
+    ]
+    out = str(tmp_path / "clean")
+    report = jobs.clean_trips_job(tr.parse_trip_records(raw(spark, rows)), out)
+    assert report.figures == {"rows_before_filter": 2, "rows_after_filter": 1}
+    assert [r.ride_id for r in spark.read.parquet(out).collect()] == ["a"]

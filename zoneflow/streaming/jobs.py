@@ -197,14 +197,16 @@ def stream_lookup_snapshots(
     """Answer map requests as they arrive with the zone counts at each requested instant.
 
     The panel is fixed: it is grouped once into one row per hour holding that
-    hour's zone counts and replicated into ``salt_buckets`` salts, so a hot
-    hour's requests spread over many tasks. Each request meets its hour's
-    row in a stream-static join and the zones are exploded map-side.
+    hour's zone counts, replicated into ``salt_buckets`` salts and
+    checkpointed before the stream starts, so micro-batches read the stored
+    table instead of regrouping the panel. A hot hour's requests spread over
+    the salts' tasks; each request meets its hour's row in a stream-static
+    join and the zones are exploded map-side.
     """
     requests = sv.lookup_instants(read_lookup_stream(spark, source)).filter(F.col("instant").isNotNull())
     requests = requests.withColumn("_salt", F.pmod(F.xxhash64("lookup_id"), F.lit(salt_buckets)).cast("int"))
     per_hour = panel.groupBy("time").agg(F.collect_list(F.struct("zone_id", "demand", "supply")).alias("_zones"))
-    salted = per_hour.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    salted = per_hour.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))).checkpoint()
     answered = requests.join(
         salted, (requests["instant"] == salted["time"]) & (requests["_salt"] == salted["_salt"]), "inner"
     )
