@@ -22,10 +22,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int_part(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).try_cast("int")
-
-
 def wall_clock_instant(c, tz: str = NEW_YORK) -> Column:
     """Strict ``yyyy-MM-dd HH:mm:ss`` local text in ``tz`` -> instant.
 
