@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from zoneflow.sources.schemas import PANEL_COLUMNS
 
 # Largest zone table that is replicated into every weather hour as a literal.
-MAX_GRID_ZONES = 100_000
+MAX_GRID_ZONES = 10_000
 
 
 def station_demand(clean: DataFrame) -> DataFrame:

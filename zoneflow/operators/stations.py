@@ -30,10 +30,14 @@ MAX_CENTRES = 10_000
 
 
 def station_endpoints(clean: DataFrame) -> DataFrame:
-    """Both ends of every clean trip as station records; incomplete records drop."""
+    """Both ends of every clean trip as station records; incomplete records drop.
 
-    def side(name: str, prefix: str) -> DataFrame:
-        return clean.select(
+    Both records come out of one generator per trip, so the trips are
+    scanned once rather than once per side.
+    """
+
+    def side(name: str, prefix: str) -> Column:
+        return F.struct(
             F.lit(name).alias("side"),
             F.col(f"{prefix}_station_id").alias("station_id"),
             F.col(f"{prefix}_station_name").alias("station_name"),
@@ -41,7 +45,7 @@ def station_endpoints(clean: DataFrame) -> DataFrame:
             F.col(f"{prefix}_lng").alias("station_lng"),
         )
 
-    both = side("start", "start").unionByName(side("end", "end"))
+    both = clean.select(F.inline(F.array(side("start", "start"), side("end", "end"))))
     return both.na.drop(subset=ENDPOINT_COLUMNS)
 
 
