@@ -119,10 +119,15 @@ def kmeans_zones_job(
 
 
 def panel_job(clean: DataFrame, weather: DataFrame, stations: DataFrame, zones: DataFrame, out: str) -> JobReport:
-    """Clean trips, clean weather, stations and zones -> the dense panel at ``out``."""
+    """Clean trips, clean weather, stations and zones -> the dense panel at ``out``.
+
+    Each file is sorted by time (a local sort, no shuffle), so the Parquet
+    row-group statistics let a snapshot's pushed time filter skip most of
+    the table.
+    """
     grid = pn.zone_time_grid(zones, weather)
     panel, rows = _counted(pn.panel_from_trips(grid, clean, st.broadcast_if_small(stations)), "panel")
-    write_parquet(panel, out)
+    write_parquet(panel.sortWithinPartitions("time", "zone_id"), out)
     return JobReport("zone_hour_panel", {"panel": out}, {"rows": rows.get["rows"]}).log()
 
 
