@@ -87,6 +87,12 @@ def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def sort_by_time(df: DataFrame, by: tuple[str, ...] = (), within_partitions: bool = False) -> DataFrame:
+    """Ascending time order, globally (range-partitioned sort) or per key within partitions before a write."""
+    cols = [*by, "time"]
+    return df.sortWithinPartitions(*cols) if within_partitions else df.orderBy(*cols)
+
+
 def preview(df: DataFrame, n: int = 20, order_by: str | None = None) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order: a top-n that each task pre-limits."""
     return (df.orderBy(order_by) if order_by else df).limit(n)

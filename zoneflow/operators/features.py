@@ -73,14 +73,25 @@ def first_difference(df: DataFrame, col: str = "label") -> DataFrame:
     return df.withColumn("delta_1h", F.col(col) - F.lag(col, 1).over(zone_order()))
 
 
-def build_features(panel: DataFrame, causal: bool = False) -> DataFrame:
+def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """Drop rows with a NULL (or NaN) in any of ``subset`` (all columns by default)."""
+    return df.na.drop(subset=subset)
+
+
+def select_features(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Keep time, label and the 13 features (plus ``extra`` columns such as weather)."""
+    return df.select(*FEATURE_TABLE_COLUMNS, *extra)
+
+
+def build_features(panel: DataFrame, causal: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """The model-ready table: label plus the 13 features; rows with any NULL drop.
 
     By default the rolling frames and the difference include the current
     row's label, as the forecaster was originally trained. ``causal=True``
     shifts those three features by one row, so no feature of a row uses its
-    own label. Weather columns are not features. Each zone loses its first
-    168 rows.
+    own label. Weather columns are not features; ``extra`` carries panel
+    columns (such as ``temp`` or ``humidity``) along without making their
+    NULLs drop rows. Each zone loses its first 168 rows.
     """
     df = calendar_features(net_demand(panel))
     df = lag_features(df)
@@ -91,7 +102,7 @@ def build_features(panel: DataFrame, causal: bool = False) -> DataFrame:
         w = zone_order()
         for c in ("rolling_3h_mean", "rolling_24h_max", "delta_1h"):
             df = df.withColumn(c, F.lag(c, 1).over(w))
-    return df.select(*FEATURE_TABLE_COLUMNS).na.drop(subset=FEATURE_TABLE_COLUMNS)
+    return drop_incomplete(select_features(df, extra), FEATURE_TABLE_COLUMNS)
 
 
 def encode_weather(values: DataFrame, col: str = "weather_main") -> DataFrame:

@@ -51,6 +51,16 @@ def zone_supply(station_counts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def select_panel(df: DataFrame) -> DataFrame:
+    """Fix the 18 panel columns and their order."""
+    return df.select(*PANEL_COLUMNS)
+
+
+def zero_fill(df: DataFrame, cols: tuple[str, ...] = ("demand", "supply")) -> DataFrame:
+    """NULL counts become 0; other NULLs (such as weather) stay."""
+    return df.na.fill(0, subset=list(cols))
+
+
 def trip_end_counts(clean: DataFrame) -> DataFrame:
     """Departures and arrivals per (station, hour) from one pass over the trips.
 
@@ -90,8 +100,7 @@ def zone_counts_from_stations(station_counts: DataFrame, stations: DataFrame) ->
 def panel_from_trips(grid: DataFrame, clean: DataFrame, stations: DataFrame) -> DataFrame:
     """The dense panel straight from clean trips: one trip scan, then the grid join."""
     counts = zone_counts_from_stations(trip_end_counts(clean), stations)
-    joined = grid.join(counts, on=["zone_id", "time"], how="left")
-    return joined.na.fill(0, subset=["demand", "supply"]).select(*PANEL_COLUMNS)
+    return select_panel(zero_fill(grid.join(counts, on=["zone_id", "time"], how="left")))
 
 
 def zone_hour_counts(demand: DataFrame, supply: DataFrame) -> DataFrame:
@@ -149,5 +158,4 @@ def build_panel(grid: DataFrame, demand: DataFrame, supply: DataFrame) -> DataFr
     nowhere. Weather NULLs stay; the two counts are never NULL.
     """
     counts = zone_hour_counts(demand, supply)
-    joined = grid.join(counts, on=["zone_id", "time"], how="left")
-    return joined.na.fill(0, subset=["demand", "supply"]).select(*PANEL_COLUMNS)
+    return select_panel(zero_fill(grid.join(counts, on=["zone_id", "time"], how="left")))

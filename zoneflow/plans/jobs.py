@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from zoneflow import NEW_YORK
 from zoneflow.functions.times import local_month
+from zoneflow.operators import exploration as ex
 from zoneflow.operators import features as feat
 from zoneflow.operators import forecast as fc
 from zoneflow.operators import panel as pn
@@ -127,7 +128,7 @@ def panel_job(clean: DataFrame, weather: DataFrame, stations: DataFrame, zones:
     """
     grid = pn.zone_time_grid(zones, weather)
     panel, rows = _counted(pn.panel_from_trips(grid, clean, st.broadcast_if_small(stations)), "panel")
-    write_parquet(panel.sortWithinPartitions("time", "zone_id"), out)
+    write_parquet(ex.sort_by_time(panel, within_partitions=True), out)
     return JobReport("zone_hour_panel", {"panel": out}, {"rows": rows.get["rows"]}).log()
 
 
