@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.llm.exact import exact_duplicates
+from zoneflow.llm.language import fit_languages, identify_languages
+from zoneflow.llm.mixing import mix_sources, word_count
+from zoneflow.llm.multiset import as_text, likeness, with_fingerprint, with_next
 from zoneflow.llm.packing import pack, token_pieces
 from zoneflow.llm.quality import RuleEnsemble, fit_rules, score_quality
 from zoneflow.llm.simhash import near_duplicates
@@ -58,3 +61,36 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text", "lang")
+    model = fit_languages(docs.where(_fold(4) != 2))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A training order of the documents in which small sources repeat up to twice."""
+    docs = _documents(spark, sf_dir).select("doc_id", "source", word_count(F.col("text")).alias("n_words"))
+    return mix_sources(docs, max_repeats=2.0, tokens=F.col("n_words"))
+
+
+def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How alike each document's fingerprint is to that of an edited copy, and to the next document's.
+
+    The copy's last quarter is replaced by the start of the next document.
+    """
+    docs = _documents(spark, sf_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_next(with_fingerprint(docs, "text", "sums"), ["text", "sums"])
+    n = F.length("text")
+    quarter = F.floor(n / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "sums", "next_sums")
+    rows = with_fingerprint(rows, "edited", "edited_sums").withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited")
+    rows = likeness(likeness(rows, "sums", "edited_sums", "near_edited"), "sums", "next_sums", "near_next")
+    return rows.select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("sums")).alias("fingerprint"),
+        as_text(F.col("edited_sums")).alias("edited_fingerprint"), "near_edited", "near_next",
+    )
