@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.exact import exact_duplicates
 from zoneflow.llm.language import fit_languages, identify_languages
+from zoneflow.llm.lines import remove_shared_lines
 from zoneflow.llm.mixing import mix_sources, word_count
 from zoneflow.llm.multiset import as_text, likeness, with_fingerprint, with_next
 from zoneflow.llm.packing import pack, token_pieces
 from zoneflow.llm.quality import RuleEnsemble, fit_rules, score_quality
 from zoneflow.llm.simhash import near_duplicates
+from zoneflow.llm.substrings import remove_repeats
 
 QUALITY_THRESHOLD = 0.3
 PACK_TOKENIZER = "word_bpe_49k.json"
@@ -94,3 +96,14 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("sums")).alias("fingerprint"),
         as_text(F.col("edited_sums")).alias("edited_fingerprint"), "near_edited", "near_next",
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 35-word passages that occur elsewhere."""
+    cut = remove_repeats(_documents(spark, sf_dir), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without the line blocks that an earlier document has."""
+    return remove_shared_lines(_documents(spark, sf_dir))
