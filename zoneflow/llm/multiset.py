@@ -91,7 +91,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     ids = docs.select(F.coalesce("doc_id", F.lit(LARGEST_ID)).alias("_id"))
     parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = ids.agg(F.percentile_approx("_id", [i / parts for i in range(1, parts)], 20 * parts)).first()[0] or []
-    splits = [float("-inf"), *sorted(set(map(float, cuts))), float("inf")]
+    splits = [float("-inf"), *sorted({0.0, *map(float, cuts)}), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="_at", outputCol="_part")
     placed = lambda df: ranges.transform(df.withColumn("_at", F.col("_id").cast("double"))).drop("_at")
     firsts = sorted(map(tuple, placed(ids).groupBy("_part").agg(F.min("_id")).collect()))

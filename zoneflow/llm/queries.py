@@ -13,6 +13,7 @@ from zoneflow.llm.lines import remove_shared_lines
 from zoneflow.llm.mixing import mix_sources, word_count
 from zoneflow.llm.multiset import as_text, likeness, with_fingerprint, with_next
 from zoneflow.llm.packing import pack, token_pieces
+from zoneflow.llm.private import PATTERNS, find_personal_data, fit_selector
 from zoneflow.llm.quality import RuleEnsemble, fit_rules, score_quality
 from zoneflow.llm.simhash import near_duplicates
 from zoneflow.llm.substrings import remove_repeats
@@ -107,3 +108,14 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without the line blocks that an earlier document has."""
     return remove_shared_lines(_documents(spark, sf_dir))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    docs = _documents(spark, sf_dir)
+    found = find_personal_data(docs, fit_selector(docs))
+    joined = lambda *kinds: F.array_join(F.transform(F.concat(*kinds), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS),
+        F.sha2(joined(*PATTERNS), 256).alias("base_sha256"), joined(*PATTERNS, F.array_sort("added")).alias("spans"),
+    )
