@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from zoneflow import NEW_YORK
 
 # Text of a strict local wall-clock time: yyyy-MM-dd HH:mm:ss and nothing else.
-WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # ISO-8601 date-time with offset: date, 'T', HH:mm, optional :ss with an
 # optional 1-9 digit fraction, then Z or +HH:MM / -HH:MM.
-ISO_OFFSET_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(:(\d{2})(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
+ISO_OFFSET_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(:(\d{2})(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c) -> Column:
