@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from zoneflow.llm.tables import stored
 
 ANCHOR_WORDS = 12
+BATCH_ROWS = 100_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 KEY = ["key", "key2"]
@@ -44,6 +45,19 @@ class _Rolling:
         return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
 
 
+def _gathered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The small frames of single texts, put together into larger ones."""
+    held, rows = [], 0
+    for frame in frames:
+        held.append(frame)
+        rows += len(frame)
+        if rows >= BATCH_ROWS:
+            yield pd.concat(held)
+            held, rows = [], 0
+    if held:
+        yield pd.concat(held)
+
+
 def _paths(words: list[bytes], window: int) -> pd.DataFrame | None:
     """The paths of one text: first window, number of windows, anchor and hash of all words."""
     if len(words) < window:
@@ -100,7 +114,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             out = pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text"])
             yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
-    paths = stored(docs.select(*KEY, "text").mapInPandas(paths_of, "key long, key2 int, start int, size int, anchor long, path long"), "paths")
+    paths = stored(docs.select(*KEY, "text").mapInPandas(lambda batches: _gathered(paths_of(batches)), "key long, key2 int, start int, size int, anchor long, path long"), "paths")
     kinds = paths.groupBy("anchor", "path").agg(F.count("*").alias("times"), F.min(F.struct(*KEY, "start")).alias("first"))
     branches = kinds.groupBy("anchor").agg(F.count("*").alias("branches"), F.sum("times").alias("all")).where("all > 1").drop("all")
     shared = kinds.join(branches, "anchor").where("times > 1 OR branches > 1")
@@ -110,7 +124,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     ), "shared-paths")
     gathered = lambda spans: spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     compared = docs.select(*KEY, "text").join(gathered(met.where("compare")), KEY)
-    windows = stored(compared.mapInPandas(windows_of, "key long, key2 int, start int, hash long"), "windows")
+    windows = stored(compared.mapInPandas(lambda batches: _gathered(windows_of(batches)), "key long, key2 int, start int, hash long"), "windows")
     repeated = windows.groupBy("hash").count().where("count > 1").select("hash")
     single = windows.join(repeated, "hash").select(*KEY, "start", F.lit(1).alias("size"))
     spans = gathered(met.where("whole").select(*KEY, "start", "size").unionByName(single))
