@@ -35,7 +35,7 @@ def test_panel_laws_on_tables(spark, data_dir):
 
     root = f"{data_dir}/sf0.001"
     stations = q.grid_station_table(spark, root)
-    panel = q.panel_from(spark, root, stations)
+    panel = q.panel_from(spark, root, q.clean_trip_table(spark, root), stations)
     zones = stations.select("zone_id").distinct().count()
     hours = q.read_weather_obs(spark, root).select("dt").distinct().count()
     assert panel.count() == zones * hours

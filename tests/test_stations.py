@@ -56,6 +56,18 @@ def test_nearest_centre_tie_goes_to_smaller_id(spark):
     assert got == {"a": (3, 1.0, 5), "b": (4, 0.0, 5)}
 
 
+def test_more_centres_than_a_literal_would_hold(spark):
+    centres = spark.range(12_000).selectExpr("int(id) AS zone_id", "double(id) AS zone_lat", "0D AS zone_lng")
+    stations = spark.createDataFrame([("a", 11_000.2, 0.0, 1)], "station_id string, station_lat double, station_lng double, zone_id int")
+    assert st.nearest_centre(stations, centres).first().assigned_zone_id == 11_000
+
+
+def test_coordinates_that_are_no_plain_number_or_no_zone_drop(spark):
+    texts = {"a": "40.7", "b": "40.7f", "c": "40.7d", "d": "NaN", "e": "4e9", "f": "1e300", "g": " 40.7 ", "h": "407e-1"}
+    ends = spark.createDataFrame([(k, "n", v, "-73.9") for k, v in texts.items()], ", ".join(f"{c} string" for c in st.ENDPOINT_COLUMNS))
+    assert sorted(r.station_id for r in st.grid_zones(ends).collect()) == ["a", "g", "h"]
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rows = []
     for k, (lat, lng) in enumerate([(40.70, -74.00), (40.80, -73.90), (40.90, -73.80)]):

@@ -81,14 +81,43 @@ def test_weather_hours_keep_one_row_per_dt(spark):
 
 def test_keyed_table_is_idempotent(spark):
     base = tempfile.mkdtemp(prefix="keyed-")
-    table = KeyedTable(spark, base, ["k"], ["n"])
-    inc = spark.createDataFrame([(1, 2), (2, 1)], "k int, n long")
-    assert table.add_counts(inc, "b1", 1)
-    assert not table.add_counts(inc, "b1", 1)
-    assert table.add_counts(spark.createDataFrame([(1, 5)], "k int, n long"), "b2", 2)
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7), (2, 1)]
-    assert table.replace_keys(spark.createDataFrame([(2, 9)], "k int, n long"), "b3", 3)
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 7), (2, 9)]
+    table = KeyedTable(spark, base, "k int, n long", keys=["k"])
+    assert table.read().count() == 0
+    inc = spark.createDataFrame([(1, 2), (None, 1)], "k int, n long")
+    assert table.add_counts(inc, "b1")
+    assert not table.add_counts(inc, "b1")
+    assert table.add_counts(spark.createDataFrame([(1, 5)], "k int, n long"), "b2")
+    assert {tuple(r) for r in table.read().collect()} == {(1, 7), (None, 1)}
+    assert table.replace_keys(spark.createDataFrame([(None, 9)], "k int, n long"), "b3")
+    assert sorted(tuple(r) for r in table.read().collect() if r.k) == [(1, 7)]
+    assert [r.n for r in table.read().collect() if r.k is None] == [9]
+
+
+def test_late_month_counts_and_leaves_other_months_alone(spark):
+    table = sj.zone_hour_table(spark, tempfile.mkdtemp(prefix="keyed-"))
+
+    def merge(batch, *days):
+        rows = spark.createDataFrame([(1, d, 1, 0) for d in days], "zone_id int, day string, demand long, supply long")
+        table.add_counts(rows.select("zone_id", F.to_timestamp("day").alias("time"), "demand", "supply"), batch)
+
+    merge("january", "2023-01-10", "2023-01-11")
+    merge("march", "2023-03-10")
+    before = table.part_folders()
+    merge("february", "2023-02-10", "2023-01-11")
+    after = table.part_folders()
+    assert after["2023-03"] == before["2023-03"] and after["2023-01"] != before["2023-01"]
+    assert sorted((r.time.month, r.time.day, r.demand) for r in table.read().collect()) == [(1, 10, 1), (1, 11, 2), (2, 10, 1), (3, 10, 1)]
+
+
+def test_counts_by_missing_station_over_batches_and_a_new_checkpoint(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    trips = [trip(i, "2023-05-01 10:00:00", "2023-05-01 10:20:00", s_id=None) for i in "abc"]
+    land(spark, f"{base}/rides.parquet", [[t] for t in trips], RAW_TRIP_SCHEMA)
+    source = sj.StreamSource(f"{base}/rides.parque[t]", max_files_per_trigger=1)
+    for checkpoint in ("first", "second"):
+        table = sj.stream_station_hour_demand(spark, source, f"{base}/counts", f"{base}/{checkpoint}")
+        assert [(r.start_station_id, r.station_demand) for r in table.read().collect()] == [(None, 3)]
+    assert table.applied().count() == 6
 
 
 def test_lookup_stream_answers_each_request(spark):

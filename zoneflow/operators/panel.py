@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from zoneflow.sources.schemas import PANEL_COLUMNS
 
-# Largest zone table that is replicated into every weather hour as a literal.
-MAX_GRID_ZONES = 10_000
-
 
 def station_demand(clean: DataFrame) -> DataFrame:
     """Departures per (start station, start hour); NULL ids form their own group."""
@@ -117,38 +114,13 @@ def zone_hour_counts(demand: DataFrame, supply: DataFrame) -> DataFrame:
     )
 
 
-def zone_time_grid(zones: DataFrame, weather: DataFrame, max_zones: int = MAX_GRID_ZONES) -> DataFrame:
+def zone_time_grid(zones: DataFrame, weather: DataFrame) -> DataFrame:
     """Every zone with every weather hour; the weather series sets the time axis.
 
-    The panel is dense by definition, so its size is zones x hours. The zone
-    table is a small dimension: it is checked to hold at most ``max_zones``
-    rows and replicated into each weather row as an array literal, so the
-    grid is produced map-side by a generator over the weather rows, with no
-    join and no shuffle. Extra weather columns are carried along.
+    The panel is dense by definition, so its size is zones x hours, whatever
+    the number of rides. Extra weather columns are carried along.
     """
-    rows = zones.select("zone_id", "zone_lat", "zone_lng").limit(max_zones + 1).collect()
-    if len(rows) > max_zones:
-        raise ValueError(f"zone table has more than {max_zones} rows")
-    weather_cols = [c for c in weather.columns]
-    if not rows:
-        return weather.select(
-            F.lit(None).cast("int").alias("zone_id"),
-            F.lit(None).cast("double").alias("zone_lat"),
-            F.lit(None).cast("double").alias("zone_lng"),
-            *weather_cols,
-        ).limit(0)
-    literal = F.array(
-        *[
-            F.struct(
-                F.lit(int(r["zone_id"])).alias("zone_id"),
-                F.lit(None if r["zone_lat"] is None else float(r["zone_lat"])).cast("double").alias("zone_lat"),
-                F.lit(None if r["zone_lng"] is None else float(r["zone_lng"])).cast("double").alias("zone_lng"),
-            )
-            for r in rows
-        ]
-    )
-    exploded = weather.select(F.explode(literal).alias("_z"), *weather_cols)
-    return exploded.select("_z.zone_id", "_z.zone_lat", "_z.zone_lng", *weather_cols)
+    return zones.select("zone_id", "zone_lat", "zone_lng").crossJoin(weather)
 
 
 def build_panel(grid: DataFrame, demand: DataFrame, supply: DataFrame) -> DataFrame:

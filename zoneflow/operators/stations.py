@@ -25,8 +25,8 @@ GRID_STEP = 0.05
 DEFAULT_K = 50
 DEFAULT_SEED = 42
 
-# Largest centre table that is shipped to every task as a literal.
-MAX_CENTRES = 10_000
+# A plain decimal number; the cast alone would also read type suffixes, as in 40.7f.
+NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def station_endpoints(clean: DataFrame) -> DataFrame:
@@ -60,9 +60,8 @@ def finite(c: Column) -> Column:
 
 def numeric_coordinates(df: DataFrame) -> DataFrame:
     """Coordinates text -> double; stations whose text is not a finite number drop."""
-    out = df.withColumn("station_lat", F.col("station_lat").try_cast("double")).withColumn(
-        "station_lng", F.col("station_lng").try_cast("double")
-    )
+    number = lambda name: F.when(F.col(name).rlike(NUMBER), F.col(name).try_cast("double"))
+    out = df.withColumns({name: number(name) for name in ("station_lat", "station_lng")})
     return out.filter(finite(F.col("station_lat")) & finite(F.col("station_lng")))
 
 
@@ -81,10 +80,10 @@ def station_dimension(records: DataFrame) -> DataFrame:
 
 
 def grid_zone_id(lat: Column, lng: Column) -> Column:
-    """Deterministic grid cell of a position: 100 * row + column of 0.05-degree cells."""
+    """Deterministic grid cell of a position: 100 * row + column of 0.05-degree cells; NULL where that is no int."""
     row = F.floor((lat - F.lit(GRID_LAT0)) / F.lit(GRID_STEP))
     col = F.floor((lng - F.lit(GRID_LNG0)) / F.lit(GRID_STEP))
-    return (F.lit(100) * row + col).cast("int")
+    return (F.lit(100.0) * row + col).try_cast("int")
 
 
 def grid_zones(endpoints: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def grid_zones(endpoints: DataFrame) -> DataFrame:
 
     Repeats count; a tie goes to the record smallest in code-point order.
     Counting is a partial aggregation per record, then a min over
-    (-count, name, lat, lng) per id.
+    (-count, name, lat, lng) per id. Stations too far off for a zone id drop.
     """
     counts = endpoints.groupBy(*ENDPOINT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     best = counts.groupBy("station_id").agg(
@@ -101,7 +100,7 @@ def grid_zones(endpoints: DataFrame) -> DataFrame:
     stations = numeric_coordinates(
         best.select("station_id", *[F.col(f"_r.{c}").alias(c) for c in ENDPOINT_COLUMNS[1:]])
     )
-    return stations.withColumn("zone_id", grid_zone_id(F.col("station_lat"), F.col("station_lng")))
+    return stations.withColumn("zone_id", grid_zone_id(F.col("station_lat"), F.col("station_lng"))).where("zone_id IS NOT NULL")
 
 
 def zone_table(stations: DataFrame) -> DataFrame:
@@ -146,47 +145,16 @@ def zone_centroids(spark: SparkSession, model: KMeansModel) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def nearest_centre(stations: DataFrame, centres: DataFrame, max_centres: int = MAX_CENTRES) -> DataFrame:
+def nearest_centre(stations: DataFrame, centres: DataFrame) -> DataFrame:
     """Assign every station to the centre at the least Euclidean distance in degrees.
 
-    A tie goes to the smaller zone id. The centre table is a model of at most
-    ``max_centres`` rows (checked), shipped to the tasks as one array literal,
-    so the stations are scored in a single map stage with no join.
+    A tie goes to the smaller zone id. The least distance is taken map-side
+    first, so one row per station and task is shuffled, not one per centre.
     """
-    rows = centres.select("zone_id", "zone_lat", "zone_lng").orderBy("zone_id").limit(max_centres + 1).collect()
-    if len(rows) > max_centres:
-        raise ValueError(f"centre table has more than {max_centres} rows")
-    if not rows:
-        return stations.select(
-            "station_id",
-            F.col("zone_id").alias("grid_zone_id"),
-            F.lit(None).cast("int").alias("assigned_zone_id"),
-            F.lit(None).cast("double").alias("distance"),
-        )
-    arr = F.array(
-        *[
-            F.struct(
-                F.lit(int(r["zone_id"])).alias("id"),
-                F.lit(float(r["zone_lat"])).alias("lat"),
-                F.lit(float(r["zone_lng"])).alias("lng"),
-            )
-            for r in rows
-        ]
-    )
-    lat, lng = F.col("station_lat"), F.col("station_lng")
-    scored = F.transform(
-        arr,
-        lambda z: F.struct(
-            F.sqrt(F.pow(lat - z["lat"], 2) + F.pow(lng - z["lng"], 2)).alias("d"), z["id"].alias("id")
-        ),
-    )
-    best = F.array_min(scored)
-    return stations.select(
-        "station_id",
-        F.col("zone_id").alias("grid_zone_id"),
-        best["id"].alias("assigned_zone_id"),
-        best["d"].alias("distance"),
-    )
+    distance = F.sqrt(F.pow(F.col("station_lat") - F.col("zone_lat"), 2) + F.pow(F.col("station_lng") - F.col("zone_lng"), 2))
+    pairs = stations.withColumnRenamed("zone_id", "grid_zone_id").crossJoin(centres.select("zone_id", "zone_lat", "zone_lng"))
+    best = pairs.groupBy("station_id", "grid_zone_id").agg(F.min(F.struct(distance.alias("distance"), "zone_id")).alias("best"))
+    return best.select("station_id", "grid_zone_id", F.col("best.zone_id").alias("assigned_zone_id"), F.col("best.distance").alias("distance"))
 
 
 def station_zone_links(stations: DataFrame, zones: DataFrame) -> DataFrame:
@@ -194,12 +162,3 @@ def station_zone_links(stations: DataFrame, zones: DataFrame) -> DataFrame:
     return stations.join(zones, on="zone_id", how="inner").select(
         "station_id", "zone_id", "station_lat", "station_lng", "zone_lat", "zone_lng"
     )
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a dimension for broadcast when it holds at most ``max_rows`` rows.
-
-    The count is taken on the table as given (cheap for a stored table); a
-    larger table is returned unmarked and joined by shuffle instead.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

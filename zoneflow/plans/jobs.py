@@ -127,7 +127,7 @@ def panel_job(clean: DataFrame, weather: DataFrame, stations: DataFrame, zones:
     the table.
     """
     grid = pn.zone_time_grid(zones, weather)
-    panel, rows = _counted(pn.panel_from_trips(grid, clean, st.broadcast_if_small(stations)), "panel")
+    panel, rows = _counted(pn.panel_from_trips(grid, clean, stations), "panel")
     write_parquet(ex.sort_by_time(panel, within_partitions=True), out)
     return JobReport("zone_hour_panel", {"panel": out}, {"rows": rows.get["rows"]}).log()
 

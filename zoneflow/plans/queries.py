@@ -6,10 +6,8 @@ query builds its plan from the raw tables with the operators of
 :mod:`zoneflow.operators`; jobs that write tables do so under the session's
 shared checkpoint folder and return what they wrote.
 
-Stations are derived from the trips and cut from their lineage with a
-reliable checkpoint before the panel uses them, so the trips are scanned
-once for the station table and once for the counts, and the small station
-and zone tables are read from storage everywhere else.
+The raw trips are parsed once for a panel: their stations and hours are
+written, and the station table and the counts both read what was written.
 """
 
 from __future__ import annotations
@@ -31,6 +29,12 @@ from zoneflow.sources.readers import read_parquet, read_table, read_trip_records
 from zoneflow.sources.schemas import CLEAN_TRIP_COLUMNS, PANEL_COLUMNS
 from zoneflow.sources.storage import new_output_dir, shared_root
 
+TRIP_END_COLUMNS = [
+    *(f"{side}_{c}" for side in ("start", "end") for c in ("station_id", "station_name", "lat", "lng")),
+    "started_at_full",
+    "ended_at_full",
+]
+
 
 # ---------------------------------------------------------------- building blocks
 
@@ -56,9 +60,20 @@ def grid_station_table(spark: SparkSession, root: str) -> DataFrame:
     return st.grid_zones(st.station_endpoints(clean_trip_table(spark, root))).checkpoint()
 
 
-def panel_from(spark: SparkSession, root: str, stations: DataFrame, legacy_shift: bool = False) -> DataFrame:
-    """The dense zone-by-hour panel over a given station table (zones from its stations)."""
-    clean = clean_trip_table(spark, root)
+def stored_trip_ends(spark: SparkSession, root: str) -> DataFrame:
+    """Stations and hours of the clean trips, parsed once and written."""
+    out = new_output_dir(spark, "trip_ends")
+    jobs.write_parquet(clean_trip_table(spark, root).select(*TRIP_END_COLUMNS), out)
+    return read_parquet(spark, out)
+
+
+def panel_stations(clean: DataFrame) -> DataFrame:
+    """The grid station table of stored trips, checkpointed to the shared folder."""
+    return st.grid_zones(st.station_endpoints(clean)).checkpoint()
+
+
+def panel_from(spark: SparkSession, root: str, clean: DataFrame, stations: DataFrame, legacy_shift: bool = False) -> DataFrame:
+    """The dense zone-by-hour panel of given trips and stations (zones from the stations)."""
     zones = st.zone_table(stations)
     weather = clean_weather_table(spark, root, legacy_shift=legacy_shift)
     return pn.panel_from_trips(pn.zone_time_grid(zones, weather), clean, stations)
@@ -66,7 +81,8 @@ def panel_from(spark: SparkSession, root: str, stations: DataFrame, legacy_shift
 
 def panel_table(spark: SparkSession, root: str, legacy_shift: bool = False) -> DataFrame:
     """The dense panel over grid zones, as a lazy plan."""
-    return panel_from(spark, root, grid_station_table(spark, root), legacy_shift)
+    clean = stored_trip_ends(spark, root)
+    return panel_from(spark, root, clean, panel_stations(clean), legacy_shift)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +238,7 @@ def zone_time_grid(spark: SparkSession, root: str) -> DataFrame:
 def zone_hour_panel(spark: SparkSession, root: str) -> DataFrame:
     """Job: grid stations and zones, then the dense panel; all written, panel returned."""
     base = new_output_dir(spark, "zone_hour_panel")
-    clean = clean_trip_table(spark, root)
+    clean = stored_trip_ends(spark, root)
     jobs.grid_stations_job(clean, f"{base}/stations", f"{base}/zones")
     stations = read_parquet(spark, f"{base}/stations")
     zones = read_parquet(spark, f"{base}/zones")
@@ -239,7 +255,7 @@ def legacy_time_panel(spark: SparkSession, root: str) -> DataFrame:
 def build_zone_panel(spark: SparkSession, root: str) -> DataFrame:
     """Job: k-means stations and zones, the panel over them, and its CSV export, all written."""
     base = new_output_dir(spark, "build_zone_panel")
-    clean = clean_trip_table(spark, root)
+    clean = stored_trip_ends(spark, root)
     jobs.kmeans_zones_job(clean, f"{base}/stations", f"{base}/zones")
     stations = read_parquet(spark, f"{base}/stations")
     zones = read_parquet(spark, f"{base}/zones")
@@ -260,26 +276,29 @@ def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of each preparation stage, from raw trips to the panel."""
-    records = trip_records(spark, root)
-    stations = grid_station_table(spark, root)
+    out = new_output_dir(spark, "clean_trips")
+    trip_rows = jobs.clean_trips_job(trip_records(spark, root), out).figures
+    clean = read_parquet(spark, out)
+    stations = panel_stations(clean)
     zones = st.zone_table(stations)
     weather_hours = read_weather_obs(spark, root).select("dt").distinct()
     counts = ex.stage_counts(
         {
-            "raw_trips": records,
-            "clean_trips": tr.clean_trips(records),
             "clean_weather": weather_hours,
             "stations": stations,
             "zones": zones,
-            "panel": panel_from(spark, root, stations),
+            "panel": panel_from(spark, root, clean, stations),
         }
     )
+    trip_counts = spark.createDataFrame(
+        [("raw_trips", trip_rows["rows_before_filter"]), ("clean_trips", trip_rows["rows_after_filter"])], "stage string, row_count long"
+    )
     grid = (
         counts.filter(F.col("stage").isin("zones", "clean_weather"))
         .agg(F.product("row_count").cast("long").alias("row_count"))
         .select(F.lit("zone_time_grid").alias("stage"), "row_count")
     )
-    return counts.unionByName(grid)
+    return trip_counts.unionByName(counts).unionByName(grid)
 
 
 # ---------------------------------------------------------------- features and forecasting
@@ -421,15 +440,17 @@ def zone_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Every zone with its counts at the requested instant (NULL when none)."""
-    stations = grid_station_table(spark, root)
-    snapshot = sv.zone_snapshot(panel_from(spark, root, stations))
+    clean = stored_trip_ends(spark, root)
+    stations = panel_stations(clean)
+    snapshot = sv.zone_snapshot(panel_from(spark, root, clean, stations))
     return sv.zone_metrics(st.zone_table(stations), snapshot)
 
 
 def station_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Every station with its zone's counts at the requested instant."""
-    stations = grid_station_table(spark, root)
-    snapshot = sv.zone_snapshot(panel_from(spark, root, stations))
+    clean = stored_trip_ends(spark, root)
+    stations = panel_stations(clean)
+    snapshot = sv.zone_snapshot(panel_from(spark, root, clean, stations))
     return sv.station_metrics(stations, snapshot)
 
 
@@ -501,6 +522,11 @@ def zone_month_weather_bands(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming and incremental jobs
 
 
+def _arriving(root: str, name: str) -> sj.StreamSource:
+    """A table as a stream; the pattern matches it as one file and as a folder of part files."""
+    return sj.StreamSource(f"{root}/{name}.parque[t]")
+
+
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = new_output_dir(spark, name)
     return f"{base}/table", f"{base}/checkpoint"
@@ -509,7 +535,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_clean_trips(spark: SparkSession, root: str) -> DataFrame:
     """Streaming job over the trip records; run, then restarted from its checkpoint."""
     table, checkpoint = _stream_dirs(spark, "stream_clean_trips")
-    source = sj.StreamSource(root, glob="rides.parquet")
+    source = _arriving(root, "rides")
     for _ in range(2):
         sj.stream_clean_trips(spark, source, table, checkpoint)
     return read_parquet(spark, table).select(*CLEAN_TRIP_COLUMNS)
@@ -518,7 +544,7 @@ def stream_clean_trips(spark: SparkSession, root: str) -> DataFrame:
 def stream_station_hour_demand(spark: SparkSession, root: str) -> DataFrame:
     """Streaming job: running departures per start station and hour; run, then restarted."""
     table, checkpoint = _stream_dirs(spark, "stream_station_hour_demand")
-    source = sj.StreamSource(root, glob="rides.parquet")
+    source = _arriving(root, "rides")
     for _ in range(2):
         counts = sj.stream_station_hour_demand(spark, source, table, checkpoint)
     return counts.read().select("start_station_id", "started_at_full", "station_demand")
@@ -528,14 +554,14 @@ def _stored_grid_stations(spark: SparkSession, root: str) -> DataFrame:
     path = new_output_dir(spark, "grid_stations")
     st_path = f"{path}/stations"
     jobs.write_parquet(st.grid_zones(st.station_endpoints(clean_trip_table(spark, root))), st_path)
-    return st.broadcast_if_small(read_parquet(spark, st_path))
+    return read_parquet(spark, st_path)
 
 
 def stream_zone_hour_counts(spark: SparkSession, root: str) -> DataFrame:
     """Streaming job: running departures and arrivals per zone and hour; run, then restarted."""
     stations = _stored_grid_stations(spark, root)
     table, checkpoint = _stream_dirs(spark, "stream_zone_hour_counts")
-    source = sj.StreamSource(root, glob="rides.parquet")
+    source = _arriving(root, "rides")
     for _ in range(2):
         counts = sj.stream_zone_hour_counts(spark, source, stations, table, checkpoint)
     return counts.read().select("zone_id", "time", "demand", "supply")
@@ -544,7 +570,7 @@ def stream_zone_hour_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_weather_hours(spark: SparkSession, root: str) -> DataFrame:
     """Streaming job: one weather row per hour as observations arrive; run, then restarted."""
     table, checkpoint = _stream_dirs(spark, "stream_weather_hours")
-    source = sj.StreamSource(root, glob="weather_obs.parquet")
+    source = _arriving(root, "weather_obs")
     for _ in range(2):
         sj.stream_weather_hours(spark, source, table, checkpoint)
     return read_parquet(spark, table)
@@ -556,7 +582,7 @@ def stream_lookup_snapshots(spark: SparkSession, root: str) -> DataFrame:
     jobs.write_parquet(panel_table(spark, root), panel_path)
     panel = read_parquet(spark, panel_path)
     table, checkpoint = _stream_dirs(spark, "stream_lookup_snapshots")
-    source = sj.StreamSource(root, glob="lookups.parquet")
+    source = _arriving(root, "lookups")
     for _ in range(2):
         sj.stream_lookup_snapshots(spark, source, panel, table, checkpoint)
     return read_parquet(spark, table).select("lookup_id", "zone_id", "time", "demand", "supply")
@@ -576,7 +602,4 @@ def zone_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
     first = table.applied().orderBy("seq").select("batch").first()
     if first is not None:
         sj.upsert_zone_counts_by_month(spark, clean, stations, f"{base}/counts", months=[first["batch"].removeprefix("month-")])
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "zone_id int, time timestamp, demand bigint, supply bigint")
-    return current.select("zone_id", "time", "demand", "supply")
+    return table.read()

@@ -42,19 +42,13 @@ LOOKUP_SCHEMA = (
 
 @dataclass
 class StreamSource:
-    """A folder of arriving files; ``glob`` narrows it to one table's files."""
+    """A folder of arriving files, or a path pattern that matches files or folders."""
 
     folder: str
-    glob: str | None = None
     max_files_per_trigger: int | None = None
 
     def options(self) -> dict[str, str]:
-        opts: dict[str, str] = {}
-        if self.glob:
-            opts["pathGlobFilter"] = self.glob
-        if self.max_files_per_trigger:
-            opts["maxFilesPerTrigger"] = str(self.max_files_per_trigger)
-        return opts
+        return {"maxFilesPerTrigger": str(self.max_files_per_trigger)} if self.max_files_per_trigger else {}
 
 
 def read_trip_stream(spark: SparkSession, source: StreamSource) -> DataFrame:
@@ -118,7 +112,9 @@ def stream_trip_files(spark: SparkSession, source: StreamSource, table: str, che
 
 def _merge_updates(table: KeyedTable):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.replace_keys(batch, batch=f"micro-{batch_id}", seq=batch_id)
+        # A new checkpoint numbers its batches from 0 again, but is a query with an id of its own.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.replace_keys(batch, batch=f"{query_id}-{batch_id}")
 
     return merge
 
@@ -139,7 +135,10 @@ def stream_station_hour_demand(spark: SparkSession, source: StreamSource, table_
     """Running departures per (start station, start hour) as trips arrive."""
     clean = clean_trip_stream(read_trip_stream(spark, source))
     counts = clean.groupBy("start_station_id", "started_at_full").agg(F.count(F.lit(1)).alias("station_demand"))
-    table = KeyedTable(spark, table_path, ["start_station_id", "started_at_full"], ["station_demand"])
+    table = KeyedTable(
+        spark, table_path, "start_station_id string, started_at_full timestamp, station_demand long",
+        keys=["start_station_id", "started_at_full"], time="started_at_full",
+    )
     run(running_counts(counts, table, checkpoint, "station_hour_demand"))
     return table
 
@@ -148,10 +147,7 @@ def zone_hour_increments(clean: DataFrame, stations: DataFrame) -> DataFrame:
     """One (zone, hour, departures, arrivals) row per trip end at a known station.
 
     Both ends of a trip come out of one generator and meet the station table
-    in a single join. The station table is a fixed dimension (one row per
-    station); pass it through
-    :func:`zoneflow.operators.stations.broadcast_if_small` to have it
-    broadcast to the tasks of every micro-batch after a size check.
+    in a single join. The station table is a fixed dimension, one row per station.
     """
     ends = F.explode(
         F.array(
@@ -163,6 +159,11 @@ def zone_hour_increments(clean: DataFrame, stations: DataFrame) -> DataFrame:
     return e.join(stations.select("station_id", "zone_id"), on="station_id", how="inner").select("zone_id", "time", "demand", "supply")
 
 
+def zone_hour_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored departures and arrivals per (zone, hour) at ``path``."""
+    return KeyedTable(spark, path, "zone_id int, time timestamp, demand long, supply long", keys=["zone_id", "time"], time="time")
+
+
 def sum_zone_hours(increments: DataFrame) -> DataFrame:
     return increments.groupBy("zone_id", "time").agg(
         F.sum("demand").cast("long").alias("demand"), F.sum("supply").cast("long").alias("supply")
@@ -175,7 +176,7 @@ def stream_zone_hour_counts(
     """Running departures and arrivals per (zone, hour) from arriving trips."""
     clean = clean_trip_stream(read_trip_stream(spark, source))
     counts = sum_zone_hours(zone_hour_increments(clean, stations))
-    table = KeyedTable(spark, table_path, ["zone_id", "time"], ["demand", "supply"])
+    table = zone_hour_table(spark, table_path)
     run(running_counts(counts, table, checkpoint, "zone_hour_counts"))
     return table
 
@@ -197,16 +198,16 @@ def stream_lookup_snapshots(
     """Answer map requests as they arrive with the zone counts at each requested instant.
 
     The panel is fixed: it is grouped once into one row per hour holding that
-    hour's zone counts, replicated into ``salt_buckets`` salts and
-    checkpointed before the stream starts, so micro-batches read the stored
-    table instead of regrouping the panel. A hot hour's requests spread over
-    the salts' tasks; each request meets its hour's row in a stream-static
-    join and the zones are exploded map-side.
+    hour's zone counts, and checkpointed before the stream starts, so
+    micro-batches read the stored table instead of regrouping the panel. In
+    each micro-batch those rows are repeated for ``salt_buckets`` salts, so a
+    hot hour's requests spread over tasks; each request meets its hour's row
+    in a stream-static join and the zones are exploded map-side.
     """
     requests = sv.lookup_instants(read_lookup_stream(spark, source)).filter(F.col("instant").isNotNull())
     requests = requests.withColumn("_salt", F.pmod(F.xxhash64("lookup_id"), F.lit(salt_buckets)).cast("int"))
-    per_hour = panel.groupBy("time").agg(F.collect_list(F.struct("zone_id", "demand", "supply")).alias("_zones"))
-    salted = per_hour.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))).checkpoint()
+    per_hour = panel.groupBy("time").agg(F.collect_list(F.struct("zone_id", "demand", "supply")).alias("_zones")).checkpoint()
+    salted = per_hour.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     answered = requests.join(
         salted, (requests["instant"] == salted["time"]) & (requests["_salt"] == salted["_salt"]), "inner"
     )
@@ -230,11 +231,10 @@ def upsert_zone_counts_by_month(
     nowhere. ``months`` (``yyyy-MM``) defaults to every month present, in
     order.
     """
-    table = KeyedTable(spark, table_path, ["zone_id", "time"], ["demand", "supply"])
+    table = zone_hour_table(spark, table_path)
     if months is None:
         months = [r[0] for r in clean_by_month.select("start_month").distinct().orderBy("start_month").collect() if r[0] is not None]
     for m in months:
         batch = clean_by_month.filter(F.col("start_month") == m).drop("start_month")
-        seq = int(m.replace("-", ""))
-        table.add_counts(sum_zone_hours(zone_hour_increments(batch, stations)), batch=f"month-{m}", seq=seq)
+        table.add_counts(sum_zone_hours(zone_hour_increments(batch, stations)), batch=f"month-{m}")
     return table

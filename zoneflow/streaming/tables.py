@@ -1,97 +1,98 @@
 """A keyed Parquet table that is merged batch by batch, idempotently.
 
-Each merge writes a complete new version of the table to its own folder and
-then records the batch in an append-only log of applied batches. Readers
-see the version of the latest logged batch. A batch that was already logged
-is skipped, and a batch whose version folder was written but not logged
-(a failure in between) is simply written again, so replaying a micro-batch
-or re-running an incremental batch never counts anything twice.
-
-The table holds one row per key (for example zone x hour), so its size is
-bounded by the key space, not by the number of records merged into it.
+The table is kept in parts, one for each month of its time column. A merge
+writes the parts that its batch touches to a new folder and then records the
+batch, the folder and the parts in an append-only log; all other parts stay
+where they are. Readers take each part from the newest logged folder that has
+it. A batch that was already logged is skipped, and a batch that was written
+but not logged (a failure in between) is simply written again, so replaying a
+micro-batch or an incremental batch never counts anything twice. Batches build
+on each other in the order of their merges, so a late month is as good as any.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.StringType(), False),
-        T.StructField("seq", T.LongType(), False),
-        T.StructField("version", T.StringType(), False),
-    ]
-)
+from zoneflow.functions.times import local_month
+
+LOG_SCHEMA = "batch string, seq long, folder string, parts array<string>"
 
 
 @dataclass
 class KeyedTable:
+    """``schema`` lists all columns; ``time`` names the instant whose month decides a row's part."""
+
     spark: SparkSession
     path: str
+    schema: str
     keys: list[str]
-    values: list[str]
+    time: str | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return T.StructType.fromDDL(self.schema).names
 
     @property
-    def log_path(self) -> str:
-        return f"{self.path.rstrip('/')}/_applied"
+    def values(self) -> list[str]:
+        return [c for c in self.columns if c not in self.keys]
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        month = local_month(self.time) if self.time else F.lit(None)
+        return rows.withColumn("part", F.coalesce(month, F.lit("none")))
 
     def applied(self) -> DataFrame:
-        """The log of applied batches: (batch, seq, version)."""
+        """The log of applied batches: name, order, folder and parts."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/applied")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _latest(self, before_seq: int | None = None):
+    def part_folders(self) -> dict[str, str]:
+        """The folder that holds the current rows of each part."""
+        parts = self.applied().select("seq", "folder", F.explode("parts").alias("part"))
+        newest = parts.groupBy("part").agg(F.max_by("folder", "seq").alias("folder"))
+        return {r["part"]: f"{r['folder']}/rows/part={r['part']}" for r in newest.collect()}
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
+    def read(self) -> DataFrame:
+        """The current rows of all parts; none before the first merge."""
+        return self._rows(list(self.part_folders().values()))
+
+    def _merge(self, updates: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
         log = self.applied()
-        if before_seq is not None:
-            log = log.filter(F.col("seq") < before_seq)
-        return log.orderBy(F.col("seq").desc()).select("batch", "seq", "version").first()
-
-    def is_applied(self, batch: str) -> bool:
-        return self.applied().filter(F.col("batch") == batch).limit(1).count() > 0
-
-    def read(self) -> DataFrame | None:
-        """The current version of the table, or None before the first merge."""
-        latest = self._latest()
-        if latest is None:
-            return None
-        return self.spark.read.parquet(f"{self.path.rstrip('/')}/{latest['version']}")
-
-    def _commit(self, merged: DataFrame, batch: str, seq: int) -> None:
-        version = f"version={seq:012d}"
-        merged.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/{version}")
-        entry = self.spark.createDataFrame([(batch, seq, version)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def _previous(self, seq: int) -> DataFrame | None:
-        prev = self._latest(before_seq=seq)
-        if prev is None:
-            return None
-        return self.spark.read.parquet(f"{self.path.rstrip('/')}/{prev['version']}")
-
-    def replace_keys(self, updates: DataFrame, batch: str, seq: int) -> bool:
-        """Replace the rows of the keys in ``updates``; returns False when the batch was applied."""
-        if self.is_applied(batch):
+        if not log.where(F.col("batch") == batch).isEmpty():
             return False
-        rows = updates.select(*self.keys, *self.values)
-        prev = self._previous(seq)
-        merged = rows if prev is None else prev.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        self._commit(merged, batch, seq)
+        seq = (log.agg(F.max("seq")).first()[0] or 0) + 1
+        folder = f"{self.path}/merge-{seq:08d}-{uuid.uuid4().hex[:8]}"
+        # Written first, so that a costly or stateful batch is computed once.
+        self._with_part(updates.select(*self.columns)).write.partitionBy("part").parquet(f"{folder}/updates")
+        new = self.spark.read.schema(f"{self.schema}, part string").parquet(f"{folder}/updates")
+        parts = [r["part"] for r in new.select("part").distinct().collect()]
+        stored = self.part_folders()
+        old = self._with_part(self._rows([stored[p] for p in parts if p in stored]))
+        both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        combine(both.groupBy("part", *self.keys)).write.partitionBy("part").parquet(f"{folder}/rows")
+        entry = self.spark.createDataFrame([(batch, seq, folder, parts)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/applied")
         return True
 
-    def add_counts(self, increments: DataFrame, batch: str, seq: int) -> bool:
+    def replace_keys(self, updates: DataFrame, batch: str) -> bool:
+        """Replace the rows of the keys in ``updates``, one row per key; returns False when the batch was applied."""
+        newest = lambda rows: rows.agg(F.max_by(F.struct(*self.values), "is_new").alias("v")).select("part", *self.keys, "v.*")
+        return self._merge(updates, batch, newest)
+
+    def add_counts(self, increments: DataFrame, batch: str) -> bool:
         """Add ``increments`` to the stored values of their keys; returns False when already applied."""
-        if self.is_applied(batch):
-            return False
-        rows = increments.select(*self.keys, *self.values)
-        prev = self._previous(seq)
-        both = rows if prev is None else prev.unionByName(rows)
-        merged = both.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in self.values])
-        self._commit(merged, batch, seq)
-        return True
+        return self._merge(increments, batch, lambda rows: rows.agg(*(F.sum(v).cast("long").alias(v) for v in self.values)))
