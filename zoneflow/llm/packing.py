@@ -50,10 +50,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = (text or "").encode().split()
-                new = [w for w in set(words) if w not in known]
-                for word, found in zip(new, encoder.encode_batch([w.decode() for w in new], add_special_tokens=False)):
+                new = set(words).difference(known)
+                for word, found in zip(new, encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
                     known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join([known[w] for w in words]) + end
+                ids = b"".join(map(known.__getitem__, words)) + end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start : 4 * (start + capacity)]
                     rows.append((doc_id, piece, start, len(part) // 4, part))

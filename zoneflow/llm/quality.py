@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from zoneflow.llm.statistics import text_statistics
 from zoneflow.llm.tables import sample_of, stored
 
+FIT_PARTITIONS = 2  # the sample is a few megabytes of numbers, which every step of a fit reads again
 Rule = tuple[tuple[str, bool, float], ...]  # (statistic, at most?, threshold), all of which must hold
 
 
@@ -65,7 +66,7 @@ def fit_rules(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, dept
     rows = stored(
         sample_of(labelled, "doc_id", max_rows).select(F.col("label").cast("double").alias("label"), *(c.alias(n) for n, c in statistics.items())),
         "quality-sample",
-    )
+    ).coalesce(FIT_PARTITIONS)
     mean = rows.agg(F.avg("label")).first()[0]
     if mean in (None, 0.0, 1.0):
         return RuleEnsemble({None: 0.0, 0.0: -10.0, 1.0: 10.0}[mean], ())
@@ -75,7 +76,10 @@ def fit_rules(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, dept
     if not rules:
         return RuleEnsemble(float(LogisticRegression(labelCol="label").fit(table).intercept), ())
     held = rows.select("label", F.array(*(_holds(r, F.col).cast("double") for r in rules)).alias("held"))
-    fit = LogisticRegression(labelCol="label", regParam=lasso, elasticNetParam=1.0).fit(held.select("label", array_to_vector("held").alias("features")))
+    # Rows that hold the same rules count as one row with their number as its weight; written, so that no step evaluates the rules again.
+    weighted = stored(held.groupBy("label", "held").agg(F.count("*").cast("double").alias("weight")), "quality-rules").coalesce(FIT_PARTITIONS)
+    lasso_fit = LogisticRegression(labelCol="label", weightCol="weight", regParam=lasso, elasticNetParam=1.0)
+    fit = lasso_fit.fit(weighted.select("label", "weight", array_to_vector("held").alias("features")))
     weights = zip(rules, map(float, fit.coefficients))
     return RuleEnsemble(float(fit.intercept), tuple((r, w) for r, w in weights if w))
 
