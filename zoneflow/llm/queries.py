@@ -17,9 +17,12 @@ from zoneflow.llm.private import PATTERNS, find_personal_data, fit_selector
 from zoneflow.llm.quality import RuleEnsemble, fit_rules, score_quality
 from zoneflow.llm.simhash import near_duplicates
 from zoneflow.llm.substrings import remove_repeats
+from zoneflow.llm.token_files import read_token_files, write_token_files
+from zoneflow.sources.storage import new_output_dir
 
 QUALITY_THRESHOLD = 0.3
 PACK_TOKENIZER = "word_bpe_49k.json"
+FILE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,3 +122,10 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS),
         F.sha2(joined(*PATTERNS), 256).alias("base_sha256"), joined(*PATTERNS, F.array_sort("added")).alias("spans"),
     )
+
+
+def coded_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as entropy-coded token files, and tell what the files hold of each."""
+    folder = new_output_dir(spark, "token-files")
+    write_token_files(_documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], FILE_TOKENIZER), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

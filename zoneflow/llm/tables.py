@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from zoneflow.sources.storage import new_output_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder, and read back.
 
     Cuts the lineage in a way that survives lost executors, and keeps steps
     that use a result twice from computing it twice.
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
