@@ -8,25 +8,16 @@ documents then take the planned places by their rank within their length.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tables import stored
+from zoneflow.llm.tokens import word_encoder
 
-CACHED_WORDS = 500_000
 BLOCK_ROWS = 20_000
-PLAN_COLUMNS = "length int, first_rank long, end_rank long, per_sequence int, first_sequence long, first_offset int"
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(content: bytes):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_buffer(content)
+PLAN_COLUMNS = "length long, first_rank long, end_rank long, per_sequence int, first_sequence long, first_offset int"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -36,34 +27,24 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     document before it), ``length`` and ``ids`` (little-endian unsigned 32-bit).
     Each document ends in ``end_id``; a NULL or empty text is that id alone.
     Repeated rows are packed once for each row. Other columns are not read.
-
-    The tokenizer must drop white space, so that each word has its own ids
-    whatever stands beside it; words are then tokenised once and remembered.
     """
     with open(tokenizer_path, "rb") as file:
         content = file.read()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, known = _tokenizer(content), {}
-        end = np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(content), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = (text or "").encode().split()
-                new = set(words).difference(known)
-                for word, found in zip(new, encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, words)) + end
+                ids = encoder.ids(text) + end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start : 4 * (start + capacity)]
                     rows.append((doc_id, piece, start, len(part) // 4, part))
-                if len(known) > CACHED_WORDS:
-                    known.clear()
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
             yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return ids.mapInPandas(cut, "doc_id long, piece int, start long, length int, ids binary")
+    return ids.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
