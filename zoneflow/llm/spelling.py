@@ -64,6 +64,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     cells = rows.select("word", "n", "front", "half", F.inline(F.concat(held, asking)))
     shards = 3 * vocabulary.count() // BLOCK_WORDS + 1
     dealt = cells.withColumn("shard", F.pmod(F.xxhash64("half", "i", "j"), F.lit(shards)))
+    dealt = dealt.repartition(2 * shards, "front", "shard")  # searching takes longer than the few bytes suggest
     found = dealt.groupBy("front", "shard").applyInPandas(_search, "word string, n long, near string, near_n long")
     back = F.when(F.length("near") > F.length("word"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     both = F.array_compact(F.array(F.struct("word", "near", "near_n"), back))
