@@ -19,6 +19,10 @@ from zoneflow.functions.times import utc_calendar
 from zoneflow.sources.schemas import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 
 LAGS = (1, 24, 168)
+DAY_AHEAD_COLUMNS = [
+    "zone_id", "hour", "day_of_week", "month", "is_weekend",
+    "day_before", "week_before", "recent_mean", "usual", "usual_lately", "usual_on_weekday",
+]
 
 # Train/test boundary: rows at or after this instant are test rows.
 SPLIT_AT = "2023-10-01T00:00:00Z"
@@ -105,6 +109,49 @@ def build_features(panel: DataFrame, causal: bool = False, extra: tuple[str, ...
     return drop_incomplete(select_features(df, extra), FEATURE_TABLE_COLUMNS)
 
 
+def next_hours(panel: DataFrame, hours: int = 24) -> DataFrame:
+    """The ``hours`` hours after the panel's last one, for every zone: ``zone_id`` and ``time``."""
+    last = panel.agg(F.max("time").alias("last"))
+    ahead = F.expr(f"sequence(last + INTERVAL 1 HOUR, last + INTERVAL {hours} HOURS, INTERVAL 1 HOUR)")
+    return panel.select("zone_id").distinct().crossJoin(last.where("last IS NOT NULL").select(F.explode(ahead).alias("time")))
+
+
+def day_ahead_features(rows: DataFrame, horizon: int = 24) -> DataFrame:
+    """Add what is known of each zone-hour ``horizon`` hours before: ``DAY_AHEAD_COLUMNS``.
+
+    ``rows`` has ``zone_id``, ``time`` and ``label``, which is NULL for hours to
+    come. Apart from zone and calendar, features are means of labels at least
+    ``horizon`` hours older: of the hours one day (or the horizon) and one week
+    before, of the zone's last week, and of the same hour of day on like days.
+    Frames go by time, so a missing hour shifts nothing. Where a mean has no
+    label, the next more general one stands in; NULL is left only where the
+    zone has no label that old.
+    """
+    hour_no = F.unix_timestamp("time") / 3600
+    df = calendar_features(rows.repartition("zone_id")).withColumn("_hour", hour_no.cast("long"))
+    like = {"_zone": ["zone_id"], "_days": ["zone_id", "hour", "is_weekend"], "_weekday": ["zone_id", "hour", "day_of_week"]}
+    by = {name: Window.partitionBy(*keys).orderBy("_hour") for name, keys in like.items()}
+    mean = lambda frame, first, last: F.avg("label").over(by[frame].rangeBetween(first, -last))
+    always = Window.unboundedPreceding
+    df = df.select(
+        "*",
+        mean("_zone", -horizon, horizon).alias("_day_before"),
+        mean("_zone", -max(168, horizon), max(168, horizon)).alias("_week_before"),
+        mean("_zone", -horizon - 167, horizon).alias("_recent"),
+        mean("_zone", always, horizon).alias("_ever"),
+        mean("_days", always, horizon).alias("_usual"),
+        mean("_days", -horizon - 28 * 24, horizon).alias("_lately"),
+        mean("_weekday", always, horizon).alias("_on_weekday"),
+    )
+    usual = F.coalesce("_usual", "_ever")
+    return df.select(
+        *rows.columns, "hour", "day_of_week", "month", "is_weekend",
+        F.coalesce("_day_before", usual).alias("day_before"), F.coalesce("_week_before", usual).alias("week_before"),
+        F.coalesce("_recent", "_ever").alias("recent_mean"), usual.alias("usual"),
+        F.coalesce("_lately", usual).alias("usual_lately"), F.coalesce("_on_weekday", usual).alias("usual_on_weekday"),
+    )
+
+
 def encode_weather(values: DataFrame, col: str = "weather_main") -> DataFrame:
     """Code of each distinct condition: its 0-based rank in code-point order; NULL stays NULL.
 

@@ -157,3 +157,28 @@ def forecast_job(
     metrics = fc.regression_metrics(scored).first().asDict()
     report = JobReport("forecast_net_demand", {"model": model_out}, {"splits": ranges, "metrics": metrics})
     return model, scored, report.log()
+
+
+def day_ahead_job(panel: DataFrame, model_out: str, forecasts_out: str, split_at: str = feat.SPLIT_AT, **params) -> JobReport:
+    """Forecast net demand a day ahead, from ``split_at`` to 24 hours after the panel's end.
+
+    The model is fitted on the rows before ``split_at`` and saved. The
+    forecasts (``zone_id``, ``time``, ``label``, ``prediction``) are written with
+    NULL labels for the hours to come. The report has the error measures over
+    the labelled ones. Zones without a label a day before the split are
+    forecast from a mean of 0. A leaf of a tree holds at least a thousandth of
+    the rows, as single hours are mostly chance.
+    """
+    known = feat.net_demand(panel).select("zone_id", "time", "label")
+    rows = feat.day_ahead_features(known.unionByName(feat.next_hours(panel), allowMissingColumns=True))
+    path = forecasts_out.rstrip("/") + "_features"
+    write_parquet(rows, path)
+    train, ahead = feat.train_test(read_parquet(panel.sparkSession, path), split_at)
+    train = feat.drop_incomplete(train, ["label", *feat.DAY_AHEAD_COLUMNS])
+    params.setdefault("min_instances", max(1, train.count() // 1000))
+    model = fc.train_forecaster(train, features=feat.DAY_AHEAD_COLUMNS, **params)
+    fc.save_model(model, model_out)
+    scored = fc.predict(model, ahead.na.fill(0.0, feat.DAY_AHEAD_COLUMNS))
+    write_parquet(scored.select("zone_id", "time", "label", "prediction"), forecasts_out)
+    metrics = fc.regression_metrics(read_parquet(panel.sparkSession, forecasts_out).where("label IS NOT NULL")).first().asDict()
+    return JobReport("forecast_day_ahead", {"model": model_out, "forecasts": forecasts_out}, {"metrics": metrics}).log()

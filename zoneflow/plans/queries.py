@@ -385,28 +385,16 @@ def approx_median_abs_error(spark: SparkSession, root: str) -> DataFrame:
     return fc.approx_median_abs_error(test, prediction="lag_24")
 
 
-_FITS: dict[tuple[str, str], tuple] = {}
-
-
-def _fitted(spark: SparkSession, root: str):
-    """Fit, save and score the forecaster for ``root`` once per Spark application.
-
-    The forecast metrics, the held-out scores and the persistence check all
-    use the same 400-tree fit; it is kept (with the folder it was saved to)
-    for the life of the application instead of being refitted for each.
-    """
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _FITS:
-        base = new_output_dir(spark, "forecast")
-        features = feature_table(spark, root).checkpoint()
-        model, scored, report = jobs.forecast_job(features, f"{base}/model")
-        _FITS[key] = (base, model, scored.checkpoint(), report)
-    return _FITS[key]
+def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table, written once for the many passes of a fit."""
+    out = new_output_dir(spark, "features")
+    jobs.write_parquet(feature_table(spark, root), out)
+    return read_parquet(spark, out)
 
 
 def forecast_net_demand(spark: SparkSession, root: str) -> DataFrame:
     """Job: fit, save, score and measure the forecaster; one row of four error measures."""
-    _, _, _, report = _fitted(spark, root)
+    _, _, report = jobs.forecast_job(_stored_features(spark, root), f"{new_output_dir(spark, 'forecast')}/model")
     m = report.figures["metrics"]
     return spark.createDataFrame(
         [(float(m["rmse"]), float(m["mae"]), float(m["r2"]), float(m["median_ae"]))],
@@ -416,18 +404,25 @@ def forecast_net_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_held_out(spark: SparkSession, root: str) -> DataFrame:
     """Forecaster predictions for every test row."""
-    _, _, scored, _ = _fitted(spark, root)
-    return scored.select("zone_id", "time", "label", "prediction")
+    train, test = feat.train_test(_stored_features(spark, root))
+    return fc.predict(fc.train_forecaster(train), test).select("zone_id", "time", "label", "prediction")
 
 
 def save_forecast_model(spark: SparkSession, root: str) -> DataFrame:
     """Job: fit and save the forecaster, load it back, score test rows with both."""
-    base, model, scored, _ = _fitted(spark, root)
-    reloaded = fc.load_model(f"{base}/model")
-    again = fc.predict(reloaded, scored.drop("prediction")).select(
-        "zone_id", "time", F.col("prediction").alias("reloaded_prediction")
-    )
-    return scored.select("zone_id", "time", "prediction").join(again, on=["zone_id", "time"], how="inner")
+    train, test = feat.train_test(_stored_features(spark, root))
+    model, path = fc.train_forecaster(train), f"{new_output_dir(spark, 'forecast')}/model"
+    fc.save_model(model, path)
+    scored = fc.predict(model, test).withColumnRenamed("prediction", "fitted")
+    again = fc.predict(fc.load_model(path), scored)
+    return again.select("zone_id", "time", F.col("fitted").alias("prediction"), F.col("prediction").alias("reloaded_prediction"))
+
+
+def forecast_day_ahead(spark: SparkSession, root: str) -> DataFrame:
+    """Job: net demand of each zone-hour as forecast a day before, for the test period and the next 24 hours."""
+    base = new_output_dir(spark, "forecast_day_ahead")
+    jobs.day_ahead_job(zone_hour_panel(spark, root), f"{base}/model", f"{base}/forecasts")
+    return read_parquet(spark, f"{base}/forecasts")
 
 
 # ---------------------------------------------------------------- serving
