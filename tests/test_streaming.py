@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from zoneflow.operators import panel as pn
+from zoneflow.operators import trips as tr
 from zoneflow.sources.schemas import RAW_TRIP_SCHEMA, WEATHER_SCHEMA
 from zoneflow.streaming import jobs as sj
 from zoneflow.streaming.tables import KeyedTable
@@ -61,6 +65,34 @@ def test_zone_hour_counts_stream(spark):
     assert got == [(1, 14, 1, 0), (2, 15, 1, 1)]
 
 
+def test_panel_refresh_equals_a_rebuild_after_every_batch(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="stream-")
+    stations = spark.createDataFrame([("A", 1), ("B", 2)], "station_id string, zone_id int")
+    zones = stations.selectExpr("zone_id", "40.7D AS zone_lat", "-73.9D AS zone_lng")
+    hours = "sequence(TIMESTAMP '2023-05-01 12:00:00Z', TIMESTAMP '2023-05-01 18:00:00Z', INTERVAL 1 HOUR)"
+    weather = spark.sql(f"SELECT explode(concat({hours}, array(TIMESTAMP '2023-01-01 00:00:00Z'))) AS time, 'Clear' AS weather_main")
+    grid = pn.zone_time_grid(zones, weather)
+    batches = [
+        [trip("a", "2023-05-01 10:00:00", "2023-05-01 11:20:00")] * 2,
+        [trip("late", "2022-12-31 19:05:00", "2022-12-31 19:10:00"), trip("b", "2023-05-01 10:30:00", "2023-05-01 10:40:00", s_id="B", e_id=None)],
+        [trip("no weather", "2023-07-01 10:00:00", "2023-07-01 10:40:00"), trip("c", "2023-05-01 10:59:00", "2023-05-01 11:00:00", e_id="A")],
+    ]
+    read = []
+    for i, batch in enumerate(batches):
+        land(spark, f"{base}/in", [batch], RAW_TRIP_SCHEMA)
+        read += batch
+        if i == 1:  # a failure between the counts and the panel, then a restart
+            with monkeypatch.context() as broken:
+                broken.setattr(KeyedTable, "rows_of", lambda *_: 1 / 0)
+                with pytest.raises(StreamingQueryException):
+                    sj.stream_panel_refresh(spark, sj.StreamSource(f"{base}/in"), stations, grid, f"{base}/t", f"{base}/ck")
+        panel = sj.stream_panel_refresh(spark, sj.StreamSource(f"{base}/in"), stations, grid, f"{base}/t", f"{base}/ck").read()
+        clean = tr.clean_trips(tr.parse_trip_records(spark.createDataFrame(read, RAW_TRIP_SCHEMA)))
+        counts = pn.zone_counts_from_stations(pn.trip_end_counts(clean), stations)
+        rebuilt = pn.zero_fill(grid.join(counts, ["zone_id", "time"], "left")).select(*panel.columns)
+        assert panel.count() == 16 and panel.exceptAll(rebuilt).isEmpty()
+
+
 def test_weather_hours_keep_one_row_per_dt(spark):
     names = [f.name for f in WEATHER_SCHEMA.fields]
 

@@ -141,7 +141,17 @@ def utc_calendar(c) -> dict:
     }
 
 
+def _local_wall_clock(c, tz: str) -> Column:
+    """An instant as wall clock of ``tz``, independent of the session zone."""
+    utc_wall = F.timestamp_add("SECOND", F.unix_seconds(_col(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+
+
 def local_month(c, tz: str = NEW_YORK) -> Column:
     """The calendar month (``yyyy-MM``) of an instant in ``tz``, independent of the session zone."""
-    utc_wall = F.timestamp_add("SECOND", F.unix_seconds(_col(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall), "yyyy-MM")
+    return F.date_format(_local_wall_clock(c, tz), "yyyy-MM")
+
+
+def local_day(c, tz: str = NEW_YORK) -> Column:
+    """The calendar day of an instant in ``tz``, independent of the session zone."""
+    return _local_wall_clock(c, tz).cast("date")

@@ -10,9 +10,11 @@ span, independent of ride volume) meets the zone-hour counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow import NEW_YORK
+from zoneflow.functions.times import local_day
 from zoneflow.sources.schemas import PANEL_COLUMNS
 
 
@@ -94,6 +96,25 @@ def zone_counts_from_stations(station_counts: DataFrame, stations: DataFrame) ->
     )
 
 
+def daily_bikes_needed(zone_counts: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """Bikes and free docks that each zone needs at the start of a day so as not to run out of either.
+
+    ``zone_counts`` has ``demand`` and ``supply`` per zone and hour. Days are
+    those of ``tz`` and start anew at a balance of 0. The balance after each hour
+    is arrivals minus departures so far; ``bikes_needed`` is its greatest fall
+    below 0 and ``docks_needed`` its greatest rise above.
+    """
+    days = zone_counts.withColumn("day", local_day("time", tz))
+    so_far = Window.partitionBy("zone_id", "day").orderBy("time")
+    balance = days.withColumn("balance", F.sum(F.col("supply") - F.col("demand")).over(so_far))
+    return balance.groupBy("zone_id", "day").agg(
+        F.sum("demand").alias("departures"),
+        F.sum("supply").alias("arrivals"),
+        F.greatest(F.lit(0), -F.min("balance")).cast("long").alias("bikes_needed"),
+        F.greatest(F.lit(0), F.max("balance")).cast("long").alias("docks_needed"),
+    )
+
+
 def panel_from_trips(grid: DataFrame, clean: DataFrame, stations: DataFrame) -> DataFrame:
     """The dense panel straight from clean trips: one trip scan, then the grid join."""
     counts = zone_counts_from_stations(trip_end_counts(clean), stations)

@@ -21,30 +21,46 @@ def blank_to_null(c: str) -> Column:
     return F.nullif(F.col(c), F.lit(""))
 
 
-def parse_trip_records(raw: DataFrame, tz: str = NEW_YORK) -> DataFrame:
-    """Raw 13 text fields -> trip records with typed times; malformed rows dropped.
-
-    Empty text is NULL in every field. ``started_at`` and ``ended_at`` must be
-    local wall clock in ``tz`` of the exact form ``yyyy-MM-dd HH:mm:ss``; a
-    non-empty time that fails that form (fractional seconds included) makes
-    the whole record malformed. All other fields keep their text unchanged.
+def _timed_records(raw: DataFrame, tz: str) -> DataFrame:
+    """The trip fields with typed times, their texts, whether the record is ``malformed``, and other columns.
 
     The two parsed times are produced by a one-row generator. The optimizer
     pushes filters below projections by copying their expressions, which
     would re-run the parse for every later filter and derived column; behind
     the generator each time is parsed exactly once per row.
     """
-    other = [c for c in TRIP_FIELDS if c not in TIME_FIELDS]
-    text = raw.select(*[blank_to_null(c).alias(c) for c in TRIP_FIELDS])
+    other = [c for c in raw.columns if c not in TIME_FIELDS]
+    text = raw.select(*[blank_to_null(c).alias(c) if c in TRIP_FIELDS else c for c in raw.columns])
     parsed = text.select(
         *other,
-        *[F.col(c).alias(f"_{c}_text") for c in TIME_FIELDS],
+        *[F.col(c).alias(f"{c}_text") for c in TIME_FIELDS],
         F.inline(F.array(F.struct(*[wall_clock_instant(F.col(c), tz).alias(c) for c in TIME_FIELDS]))),
     )
-    malformed = is_bad_time_text(f"_{TIME_FIELDS[0]}_text", TIME_FIELDS[0]) | is_bad_time_text(
-        f"_{TIME_FIELDS[1]}_text", TIME_FIELDS[1]
-    )
-    return parsed.filter(~malformed).select(*TRIP_FIELDS)
+    bad = [is_bad_time_text(f"{c}_text", c) for c in TIME_FIELDS]
+    return parsed.withColumn("malformed", bad[0] | bad[1])
+
+
+def parse_trip_records(raw: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """Raw 13 text fields -> trip records with typed times; malformed rows dropped.
+
+    Empty text is NULL in every field. ``started_at`` and ``ended_at`` must be
+    local wall clock in ``tz`` of the exact form ``yyyy-MM-dd HH:mm:ss``; a
+    non-empty time that fails that form (fractional seconds included) makes
+    the whole record malformed. All other fields keep their text unchanged.
+    """
+    return _timed_records(raw.select(*TRIP_FIELDS), tz).filter(~F.col("malformed")).select(*TRIP_FIELDS)
+
+
+def judge_trip_records(raw: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """Every raw record with the columns of a clean trip and the ``reason`` why it is none.
+
+    ``reason`` is ``malformed``, ``duration`` (missing or out of range) or NULL
+    for clean trips. The time texts stay in ``started_at_text`` and
+    ``ended_at_text``, and other columns are carried along.
+    """
+    trips = hour_buckets(trip_duration(_timed_records(raw, tz)))
+    reason = F.when(F.col("malformed"), "malformed").when(~F.coalesce(valid_duration(), F.lit(False)), "duration")
+    return trips.withColumn("reason", reason).drop("malformed")
 
 
 def trip_duration(trips: DataFrame) -> DataFrame:
@@ -81,3 +97,18 @@ def trip_durations(records: DataFrame) -> DataFrame:
 def clean_trips(records: DataFrame, lo: float = 0.0, hi: float = 24.0) -> DataFrame:
     """Parsed trip records -> clean trips: duration, validity filter, hour buckets."""
     return hour_buckets(filter_valid_trips(trip_duration(records), lo, hi)).select(*CLEAN_TRIP_COLUMNS)
+
+
+def merge_versions(trips: DataFrame) -> DataFrame:
+    """Each trip once: per ``ride_id``, one whole row, ``row_count`` and the number of different ``versions``.
+
+    Of several versions, the one that ends last is kept; of those, the greatest
+    in column order. Rows without a ``ride_id`` are left out. Equal rows are
+    counted before they are shuffled by id.
+    """
+    others = ["ended_at", *(c for c in trips.columns if c not in ("ride_id", "ended_at"))]
+    distinct = trips.filter(F.col("ride_id").isNotNull()).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    merged = distinct.groupBy("ride_id").agg(
+        F.max(F.struct(*others)).alias("_kept"), F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("versions")
+    )
+    return merged.select("ride_id", "_kept.*", "row_count", "versions").select(*trips.columns, "row_count", "versions")

@@ -24,7 +24,8 @@ from zoneflow.operators import panel as pn
 from zoneflow.operators import stations as st
 from zoneflow.operators import trips as tr
 from zoneflow.operators import weather as wx
-from zoneflow.sources.readers import read_csv_strings, read_parquet, read_trips_csv
+from zoneflow.sources.readers import read_csv_strings, read_parquet, read_trips_csv, read_trips_csv_with_rejects
+from zoneflow.sources.schemas import CLEAN_TRIP_COLUMNS
 from zoneflow.sources.sinks import write_csv, write_parquet
 
 log = logging.getLogger("zoneflow")
@@ -182,3 +183,31 @@ def day_ahead_job(panel: DataFrame, model_out: str, forecasts_out: str, split_at
     write_parquet(scored.select("zone_id", "time", "label", "prediction"), forecasts_out)
     metrics = fc.regression_metrics(read_parquet(panel.sparkSession, forecasts_out).where("label IS NOT NULL")).first().asDict()
     return JobReport("forecast_day_ahead", {"model": model_out, "forecasts": forecasts_out}, {"metrics": metrics}).log()
+
+
+def merge_deliveries_job(records: DataFrame, folder: str, out: str, tz: str = NEW_YORK) -> JobReport:
+    """Raw trip records and the trip export files below ``folder`` -> one table with each trip once.
+
+    Writes below ``out``:
+
+    * ``trips``: the merged trips (see :func:`zoneflow.operators.trips.merge_versions`);
+    * ``versions``: every version of the trips that have several;
+    * ``records``: every delivered record with its ``delivery``, in one part each
+      for ``state=clean``, ``state=no_id`` (clean, but without a ride id) and
+      ``state=rejected``, whose ``reason`` is ``fields`` (a line with the wrong
+      number of them, kept in ``line``), ``malformed`` or ``duration``.
+    """
+    spark = records.sparkSession
+    files = read_trips_csv_with_rejects(spark, folder).withColumn("delivery", F.lit("files"))
+    raw = records.withColumn("delivery", F.lit("records")).unionByName(files, allowMissingColumns=True)
+    judged = tr.judge_trip_records(raw, tz).withColumn("reason", F.when(F.col("line").isNotNull(), "fields").otherwise(F.col("reason")))
+    state = F.when(F.col("reason").isNotNull(), "rejected").when(F.col("ride_id").isNull(), "no_id").otherwise("clean")
+    counted, rows = _counted(judged.withColumn("state", state), "delivered_records")
+    write_parquet(counted, f"{out}/records", partition_by=["state"])
+    clean = read_parquet(spark, f"{out}/records").where("state = 'clean'").select(*CLEAN_TRIP_COLUMNS)
+    write_parquet(tr.merge_versions(clean), f"{out}/trips")
+    trips = read_parquet(spark, f"{out}/trips")
+    several = trips.where("versions > 1").select("ride_id")
+    write_parquet(clean.join(several, "ride_id", "left_semi").distinct(), f"{out}/versions")
+    outputs = {name: f"{out}/{name}" for name in ("trips", "versions", "records")}
+    return JobReport("merge_trip_deliveries", outputs, {"records": rows.get["rows"], "trips": trips.count()}).log()

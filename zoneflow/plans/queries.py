@@ -107,6 +107,13 @@ def clean_trip_files_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, out).select(*CLEAN_TRIP_COLUMNS)
 
 
+def merge_trip_deliveries_from_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Job: the trip records and the export files below ``folder`` as one table with each trip once."""
+    out = new_output_dir(spark, "merge_trip_deliveries")
+    jobs.merge_deliveries_job(read_trip_records(spark, root), folder, out)
+    return read_parquet(spark, f"{out}/trips")
+
+
 def trip_durations(spark: SparkSession, root: str) -> DataFrame:
     """Duration and validity flag of every parsed trip record, before the duration filter."""
     return tr.trip_durations(trip_records(spark, root))
@@ -228,6 +235,17 @@ def zone_supply(spark: SparkSession, root: str) -> DataFrame:
     return pn.zone_supply(station_supply(spark, root), grid_zones(spark, root))
 
 
+def zone_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Departures and arrivals per grid zone and hour, wherever either occurs."""
+    clean = stored_trip_ends(spark, root)
+    return pn.zone_counts_from_stations(pn.trip_end_counts(clean), panel_stations(clean))
+
+
+def daily_bikes_needed(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone and day, the bikes and free docks needed at its start so that neither runs out."""
+    return pn.daily_bikes_needed(zone_hour_counts(spark, root))
+
+
 def zone_time_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every zone crossed with every clean weather hour: the panel's skeleton."""
     zones = st.zone_table(grid_station_table(spark, root))
@@ -562,6 +580,20 @@ def stream_zone_hour_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.read().select("zone_id", "time", "demand", "supply")
 
 
+def stream_panel_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming job: the stored zone-hour panel, renewed where arriving trips change it; run, then restarted."""
+    clean = clean_trip_table(spark, root)
+    base = new_output_dir(spark, "stream_panel_refresh")
+    jobs.grid_stations_job(clean, f"{base}/stations", f"{base}/zones")
+    jobs.clean_weather_job(read_weather_obs(spark, root), f"{base}/weather")
+    grid = pn.zone_time_grid(read_parquet(spark, f"{base}/zones"), read_parquet(spark, f"{base}/weather"))
+    for _ in range(2):
+        panel = sj.stream_panel_refresh(
+            spark, _arriving(root, "rides"), read_parquet(spark, f"{base}/stations"), grid, f"{base}/table", f"{base}/checkpoint"
+        )
+    return panel.read().select(*PANEL_COLUMNS)
+
+
 def stream_weather_hours(spark: SparkSession, root: str) -> DataFrame:
     """Streaming job: one weather row per hour as observations arrive; run, then restarted."""
     table, checkpoint = _stream_dirs(spark, "stream_weather_hours")

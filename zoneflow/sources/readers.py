@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zoneflow.sources.schemas import RAW_TRIP_SCHEMA, TRIP_FIELDS, WEATHER_SCHEMA
 
@@ -52,11 +53,21 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.schema(RAW_TRIP_SCHEMA)
-        .options(header=True, recursiveFileLookup=True, mode="DROPMALFORMED", enforceSchema=True)
+        .options(header=True, recursiveFileLookup=True, mode="DROPMALFORMED", enforceSchema=True, escape='"')
         .csv(path)
     )
 
 
+def read_trips_csv_with_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The same files as :func:`read_trips_csv`, with malformed lines kept as text in ``line``.
+
+    ``line`` is NULL in well-formed records.
+    """
+    schema = T.StructType([*RAW_TRIP_SCHEMA.fields, T.StructField("line", T.StringType())])
+    options = dict(header=True, recursiveFileLookup=True, mode="PERMISSIVE", columnNameOfCorruptRecord="line", enforceSchema=True, escape='"')
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every headed weather CSV below ``path`` with the 28-column schema.
 

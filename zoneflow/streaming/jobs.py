@@ -59,7 +59,7 @@ def read_trip_stream(spark: SparkSession, source: StreamSource) -> DataFrame:
 def read_trip_file_stream(spark: SparkSession, source: StreamSource) -> DataFrame:
     """Arriving headed trip CSV files below a folder; each file's first line is its header."""
     opts = source.options()
-    opts.update(header="true", mode="DROPMALFORMED", recursiveFileLookup="true", enforceSchema="true")
+    opts.update(header="true", mode="DROPMALFORMED", recursiveFileLookup="true", enforceSchema="true", escape='"')
     return spark.readStream.schema(RAW_TRIP_SCHEMA).options(**opts).csv(source.folder)
 
 
@@ -181,6 +181,38 @@ def stream_zone_hour_counts(
     return table
 
 
+def stream_panel_refresh(
+    spark: SparkSession, source: StreamSource, stations: DataFrame, grid: DataFrame, path: str, checkpoint: str
+) -> KeyedTable:
+    """Keep the stored zone-hour panel fresh as trips arrive, in any order and any batches.
+
+    ``grid`` has every zone with every weather hour (see
+    :func:`zoneflow.operators.panel.zone_time_grid`). The panel starts with its
+    rows and counts of 0. Each batch adds its departures and arrivals to the
+    stored counts, and then renews the panel rows of just the zone-hours that it
+    touched. Both steps are logged by batch, so one that is applied again, or
+    was cut off between them, ends in the same panel.
+    """
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in grid.schema)
+    panel = KeyedTable(spark, f"{path}/panel", f"{schema}, demand long, supply long", keys=["zone_id", "time"], time="time")
+    panel.replace_keys(grid.withColumn("demand", F.lit(0)).withColumn("supply", F.lit(0)), batch="start")
+    counts = zone_hour_table(spark, f"{path}/counts")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        increments = f"{path}/increments/{name}"
+        sum_zone_hours(zone_hour_increments(batch, stations)).write.mode("overwrite").parquet(increments)
+        touched = spark.read.parquet(increments)
+        counts.add_counts(touched, batch=name)
+        rows = panel.rows_of(touched).drop("demand", "supply").join(counts.rows_of(touched), ["zone_id", "time"])
+        panel.replace_keys(rows, batch=name)
+
+    clean = clean_trip_stream(read_trip_stream(spark, source))
+    query = clean.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    run(query.queryName("panel_refresh").start())
+    return panel
+
+
 def stream_weather_hours(spark: SparkSession, source: StreamSource, table: str, checkpoint: str) -> None:
     """Keep one weather row per hour as observations arrive; a repeated hour adds no row.
 

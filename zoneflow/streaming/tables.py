@@ -70,6 +70,12 @@ class KeyedTable:
         """The current rows of all parts; none before the first merge."""
         return self._rows(list(self.part_folders().values()))
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose keys are among ``keys``; only the parts of their months are read."""
+        parts = [r["part"] for r in self._with_part(keys).select("part").distinct().collect()]
+        stored = self.part_folders()
+        return self._rows([stored[p] for p in parts if p in stored]).join(keys.select(*self.keys), self.keys, "left_semi")
+
     def _merge(self, updates: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
         log = self.applied()
         if not log.where(F.col("batch") == batch).isEmpty():
