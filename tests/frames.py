@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime
 
 import duckdb
 import numpy as np
@@ -43,6 +44,8 @@ def _norm_value(v):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if v is pd.NaT:
         return None
+    if isinstance(v, date) and not isinstance(v, datetime):
+        return pd.Timestamp(v)
     return v
 
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from zoneflow.operators import stations as st
@@ -97,3 +100,20 @@ def test_kmeans_fewer_points_than_k(spark):
         s_row = assigned.filter(F.col("station_id") == r.station_id).first()
         d_own = ((s_row.station_lat - own[0]) ** 2 + (s_row.station_lng - own[1]) ** 2) ** 0.5
         assert abs(d_own - r.distance) < 1e-12
+
+
+def test_clusterings_add_up_and_improve_with_more_zones(spark):
+    draw = random.Random(8)
+    spots = [(40.0 + i * 0.1, -73.0 - i % 3 * 0.1) for i in range(6)]
+    points = [(f"s{i}", *(c + draw.gauss(0, 0.002) for c in spots[i % 6])) for i in range(120)]
+    stations = spark.createDataFrame(points, "station_id string, station_lat double, station_lng double")
+    found = defaultdict(list)
+    for r in st.compare_zone_counts(stations, ks=(2, 6, 200)).collect():
+        found[r.k].append(r)
+    for k, centres in found.items():
+        nearest = [min(((lat - c.zone_lat) ** 2 + (lng - c.zone_lng) ** 2, c.zone_id) for c in centres) for _, lat, lng in points]
+        assert sorted(c.zone_id for c in centres) == list(range(len(centres))) and len(centres) <= k
+        assert {c.zone_id: c.stations for c in centres if c.stations} == Counter(z for _, z in nearest)
+        assert sum(c.cost for c in centres) == pytest.approx(sum(d for d, _ in nearest), abs=1e-9)
+    spread = sum(min((lat - a) ** 2 + (lng - b) ** 2 for a, b in spots) for _, lat, lng in points)
+    assert sum(c.cost for c in found[6]) <= 1.01 * spread < sum(c.cost for c in found[2])

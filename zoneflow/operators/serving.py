@@ -137,6 +137,21 @@ def weather_summary(panel: DataFrame) -> DataFrame:
     return panel.groupBy("time").agg(pick).select("time", *[F.col(f"_w.{c}").alias(c) for c in WEATHER_SUMMARY_COLUMNS])
 
 
+def map_views(panel: DataFrame) -> DataFrame:
+    """One row per panel hour with all that the map shows beside the zones: their number, the colour scale's ends, the weather."""
+    weather = F.min_by(F.struct(*WEATHER_SUMMARY_COLUMNS), F.col("zone_id")).alias("_w")
+    hours = net_supply(panel).groupBy("time").agg(
+        F.count(F.lit(1)).alias("zones"), F.min("net_supply").alias("min_net_supply"), F.max("net_supply").alias("max_net_supply"), weather
+    )
+    return hours.select("time", "zones", "min_net_supply", "max_net_supply", "_w.*")
+
+
+def answer_map_requests(requests: DataFrame, views: DataFrame) -> DataFrame:
+    """Each request (``lookup_id``, ``instant``) with the view of exactly that time; 0 zones and NULLs where there is none."""
+    found = requests.select("lookup_id", F.col("instant").alias("time")).join(views, "time", "left")
+    return found.select("lookup_id", *views.columns).na.fill(0, ["zones"])
+
+
 def snapshot_json(snapshot: DataFrame) -> DataFrame:
     """Each snapshot row as a JSON object of strings, keyed by zone."""
     rows = snapshot.select(*PANEL_COLUMNS)

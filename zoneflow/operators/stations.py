@@ -8,6 +8,8 @@ many rides a popular station has.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,6 +134,30 @@ def assign_zones(stations: DataFrame, model: KMeansModel) -> DataFrame:
     return scored.withColumn("zone_id", F.col("zone_id").cast("int")).drop("features")
 
 
+def compare_zone_counts(
+    stations: DataFrame, ks: tuple[int, ...] = (10, 20, 30, 40, 50), seed: int = DEFAULT_SEED, restarts: int = 3
+) -> DataFrame:
+    """Clusterings of the stations into each number of zones in ``ks``.
+
+    One row per ``k`` and centre: its position, the ``stations`` nearest to it
+    and the sum of their squared distances as ``cost``. K-means can get stuck in a
+    bad start, so the cheapest of ``restarts`` fits with different seeds is taken.
+    """
+    points = station_points(stations.select("station_id", "station_lat", "station_lng").orderBy("station_id")).cache()
+    parts = []
+    try:
+        for k in ks:
+            fits = [KMeans(k=k, seed=seed + i, featuresCol="features", predictionCol="zone_id").fit(points) for i in range(restarts)]
+            model = min(fits, key=lambda fit: fit.summary.trainingCost)
+            centres = zone_centroids(stations.sparkSession, model)
+            away = F.pow(F.col("station_lat") - F.col("zone_lat"), 2) + F.pow(F.col("station_lng") - F.col("zone_lng"), 2)
+            sums = assign_zones(stations, model).join(centres, "zone_id").groupBy("zone_id").agg(F.count(F.lit(1)).alias("stations"), F.sum(away).alias("cost"))
+            parts.append(centres.join(sums, "zone_id", "left").select(F.lit(k).alias("k"), "*").na.fill(0, ["stations", "cost"]))
+    finally:
+        points.unpersist()
+    return reduce(DataFrame.unionByName, parts)
+
+
 def zone_centroids(spark: SparkSession, model: KMeansModel) -> DataFrame:
     """The model's centres as (zone_id, zone_lat, zone_lng), ids from 0."""
     rows = [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]

@@ -21,6 +21,7 @@ from zoneflow.operators import exploration as ex
 from zoneflow.operators import features as feat
 from zoneflow.operators import forecast as fc
 from zoneflow.operators import panel as pn
+from zoneflow.operators import serving as sv
 from zoneflow.operators import stations as st
 from zoneflow.operators import trips as tr
 from zoneflow.operators import weather as wx
@@ -211,3 +212,23 @@ def merge_deliveries_job(records: DataFrame, folder: str, out: str, tz: str = NE
     write_parquet(clean.join(several, "ride_id", "left_semi").distinct(), f"{out}/versions")
     outputs = {name: f"{out}/{name}" for name in ("trips", "versions", "records")}
     return JobReport("merge_trip_deliveries", outputs, {"records": rows.get["rows"], "trips": trips.count()}).log()
+
+
+def zone_count_job(stations: DataFrame, out: str, **params) -> JobReport:
+    """Clusterings into several numbers of zones at ``out``; reports the total cost of each."""
+    write_parquet(st.compare_zone_counts(stations, **params), out)
+    costs = read_parquet(stations.sparkSession, out).groupBy("k").agg(F.sum("cost").alias("cost")).collect()
+    return JobReport("choose_zone_count", {"clusterings": out}, {"cost": {r["k"]: r["cost"] for r in costs}}).log()
+
+
+def serving_tables_job(clean: DataFrame, weather: DataFrame, out: str) -> JobReport:
+    """Clean trips and weather -> the tables that map requests are answered from.
+
+    Writes ``stations``, ``zones``, ``panel`` and ``views`` (one summary row per
+    panel hour) below ``out``, so that no request reads a trip.
+    """
+    spark = clean.sparkSession
+    report = grid_stations_job(clean, f"{out}/stations", f"{out}/zones")
+    panel = panel_job(clean, weather, read_parquet(spark, f"{out}/stations"), read_parquet(spark, f"{out}/zones"), f"{out}/panel")
+    write_parquet(sv.map_views(read_parquet(spark, f"{out}/panel")), f"{out}/views")
+    return JobReport("serving_tables", {**report.outputs, **panel.outputs, "views": f"{out}/views"}, {**report.figures, **panel.figures}).log()

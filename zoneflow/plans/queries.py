@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.functions.times import instant_from_epoch
 from zoneflow.operators import exploration as ex
 from zoneflow.operators import features as feat
 from zoneflow.operators import forecast as fc
@@ -205,6 +206,13 @@ def build_zones(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, f"{base}/stations")
 
 
+def choose_zone_count(spark: SparkSession, root: str) -> DataFrame:
+    """Job: clusterings of the stations into 10 to 50 zones, to settle how many the panel should have."""
+    out = new_output_dir(spark, "choose_zone_count")
+    jobs.zone_count_job(grid_station_table(spark, root), out)
+    return read_parquet(spark, out)
+
+
 def zone_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Job: the zone table (k-means centres) of the clustering job."""
     base = new_output_dir(spark, "build_zones")
@@ -319,6 +327,12 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     return trip_counts.unionByName(counts).unionByName(grid)
 
 
+def trip_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What became of both ends of every raw trip record, from malformed to counted in the panel."""
+    hours = read_weather_obs(spark, root).select(instant_from_epoch("dt").alias("time"))
+    return ex.trip_reconciliation(tr.judge_trip_records(read_trip_records(spark, root)), grid_station_table(spark, root), hours)
+
+
 # ---------------------------------------------------------------- features and forecasting
 
 
@@ -503,6 +517,13 @@ def weather_summary(spark: SparkSession, root: str) -> DataFrame:
     return sv.weather_summary(panel_table(spark, root))
 
 
+def serve_map_views(spark: SparkSession, root: str) -> DataFrame:
+    """Job: store stations, zones, panel and hourly views once, then answer every logged request from them."""
+    out = new_output_dir(spark, "serving")
+    jobs.serving_tables_job(stored_trip_ends(spark, root), clean_weather_table(spark, root), out)
+    return sv.answer_map_requests(sv.lookup_instants(read_table(spark, root, "lookups")), read_parquet(spark, f"{out}/views"))
+
+
 # ---------------------------------------------------------------- exploration
 
 
@@ -516,6 +537,16 @@ def zone_month_slice(spark: SparkSession, root: str) -> DataFrame:
     return ex.zone_month_slice(panel_table(spark, root))
 
 
+def weather_demand_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Departures under each weather condition against the usual ones at that season and time of day."""
+    return ex.weather_demand_effect(clean_trip_table(spark, root), read_weather_obs(spark, root))
+
+
+def zone_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips, share and mean duration for every pair of start and end zone."""
+    return ex.zone_flows(clean_trip_table(spark, root), grid_station_table(spark, root))
+
+
 def weather_runs(spark: SparkSession, root: str) -> DataFrame:
     """Each zone's hourly weather collapsed into intervals of unchanged condition."""
     return ex.weather_runs(panel_table(spark, root)).select("zone_id", "weather_main", "start_time", "end_time")
