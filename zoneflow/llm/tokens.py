@@ -8,8 +8,9 @@ from functools import lru_cache
 
 KNOWN_WORDS = 200_000
 LONGEST_KNOWN = 100
-# A run of white space with the word behind it. U+001C to U+001F are no white space to tokenizers.
-WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+# A run of white space with the word behind it, up to punctuation where letters or digits come before that.
+# U+001C to U+001F are no white space to tokenizers.
+WORD = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W_]+(?=[!-/:-@\s]|\Z)|[\S\x1c-\x1f]+)|\s+")
 
 
 class _Recent(dict):
@@ -34,9 +35,9 @@ class _Recent(dict):
 class WordEncoder:
     """Encodes texts word by word, with the ids that the tokenizer gives the whole text.
 
-    That needs a tokenizer that starts a new piece wherever a run of white
-    space starts, as the usual byte-level and word-level ones do. Recent words
-    are remembered. Special tokens in a text are ordinary text.
+    That needs a tokenizer that starts a new piece wherever white space starts
+    and where punctuation follows letters or digits, as the usual byte-level and
+    word-level ones do. Recent words are remembered. Special tokens in a text are ordinary text.
     """
 
     def __init__(self, content: bytes):
@@ -45,13 +46,24 @@ class WordEncoder:
         tokenizer = Tokenizer.from_buffer(content)
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self.words, self.pieces = _Recent(self._word), _Recent(self._piece)
+        self.to_lower = self._split("A") == self._split("a")
+        self.before_letters = {space: self._split(f"{space}a") for space in ("", " ", "\n")}
 
     def _piece(self, piece: str) -> bytes:
         return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(piece)])
 
-    def _word(self, word: str) -> bytes:
+    def _split(self, word: str) -> list[str]:
         plain = self.normalizer.normalize_str(word) if self.normalizer else word
-        return b"".join([self.pieces[piece] for piece, _ in self.splitter.pre_tokenize_str(plain)])
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(plain)]
+
+    def _word(self, word: str) -> bytes:
+        letters = word.lstrip(" \n")
+        like = self.before_letters.get(word[: len(word) - len(letters)])
+        if like and letters.isascii() and letters.isalpha():  # split as a word of one letter is
+            pieces = [*like[:-1], like[-1][:-1] + (letters.lower() if self.to_lower else letters)]
+        else:
+            pieces = self._split(word)
+        return b"".join([self.pieces[piece] for piece in pieces])
 
     def ids(self, text: str | None) -> bytes:
         """The token ids of ``text``, little-endian unsigned 32-bit; none for NULL and empty texts."""
