@@ -41,8 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, those of small sources up to twice."""
-    return mix_sources(docs, max_repeats=2.0).drop("epoch", "block", "position")
+    """Every document, those of small sources up to twice, written in the mixed order."""
+    mixed = mix_sources(docs, max_repeats=2.0)
+    return mixed.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id").drop("epoch", "block", "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
