@@ -19,8 +19,11 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_limit(rows: int, total: int) -> int:
+    """The 64-bit hash up to which about ``rows`` of ``total`` rows lie."""
+    return (min(rows, total) << 64) // max(total, 1) - (1 << 63) - 1
+
+
 def sample_of(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, chosen by a hash of ``key``; all of them where there are fewer."""
-    slots = 1_000_000
-    share = min(1.0, rows / max(df.count(), 1))
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(slots)) < F.lit(int(share * slots)))
+    return df.where(F.xxhash64(F.lit("sample"), key) <= F.lit(max(hash_limit(rows, df.count()), -(1 << 63))))
