@@ -73,6 +73,14 @@ def test_csv_export_round_trip(spark):
     assert dict(inferred.dtypes)["id"] == "int"
 
 
+def test_csv_export_keeps_text(spark):
+    out = tempfile.mkdtemp(prefix="export-") + "/e"
+    texts = ["light\nrain", " outer spaces ", 'a "quoted", word', "back\\", "\\", "tab\t", "\n", None, "plain"]
+    sinks.write_csv(spark.createDataFrame(list(enumerate(texts)), "id int, s string"), out)
+    back = readers.read_csv_strings(spark, out).collect()
+    assert {int(r.id): r.s for r in back} == dict(enumerate(texts))
+
+
 def test_cached_tables(spark):
     cached = sinks.cache_tables({"t": spark.range(5)})
     assert cached["t"].count() == 5 and cached["t"].is_cached

@@ -59,6 +59,19 @@ def test_nearest_centre_tie_goes_to_smaller_id(spark):
     assert got == {"a": (3, 1.0, 5), "b": (4, 0.0, 5)}
 
 
+def test_nearest_centre_equals_all_pairs(spark):
+    draw = random.Random(3)
+    place = lambda spread: (40 + round(draw.gauss(0, spread), 2), -74 + round(draw.gauss(0, spread), 2))
+    centres = [(i, *place(draw.choice([0.02, 0.3, 40]))) for i in range(150)] + [(900, 5000.0, -1e7)]
+    stations = [(str(i), *place(draw.choice([0.02, 0.3, 40])), 1) for i in range(300)] + [("far", 1e6, 3.0, 1)]
+    found = st.nearest_centre(
+        spark.createDataFrame(stations, "station_id string, station_lat double, station_lng double, zone_id int"),
+        spark.createDataFrame(centres, "zone_id int, zone_lat double, zone_lng double"),
+    )
+    away = lambda s, c: math.sqrt((s[1] - c[1]) ** 2 + (s[2] - c[2]) ** 2)
+    assert {r.station_id: r.assigned_zone_id for r in found.collect()} == {s[0]: min(centres, key=lambda c: (away(s, c), c[0]))[0] for s in stations}
+
+
 def test_more_centres_than_a_literal_would_hold(spark):
     centres = spark.range(12_000).selectExpr("int(id) AS zone_id", "double(id) AS zone_lat", "0D AS zone_lng")
     stations = spark.createDataFrame([("a", 11_000.2, 0.0, 1)], "station_id string, station_lat double, station_lng double, zone_id int")

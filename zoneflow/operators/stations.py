@@ -23,6 +23,9 @@ GRID_LAT0 = 40.60
 GRID_LNG0 = -74.10
 GRID_STEP = 0.05
 
+# Cell sizes, in degrees, of the search for the nearest centre; the last grid is a single cell.
+CELL_SIZES = [0.001 * 2**i for i in range(18)] + [float("inf")]
+
 # Zoning by k-means: 50 zones, seed 42.
 DEFAULT_K = 50
 DEFAULT_SEED = 42
@@ -171,15 +174,35 @@ def zone_centroids(spark: SparkSession, model: KMeansModel) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _grid_cells(lat: str, lng: str) -> Column:
+    """The cell of a position in each of the grids of ``CELL_SIZES``."""
+    return F.array(
+        *[
+            F.struct(F.lit(size).alias("size"), *[F.floor(F.col(c) / F.lit(size)).cast("double").alias(name) for c, name in ((lat, "row"), (lng, "col"))])
+            for size in CELL_SIZES
+        ]
+    )
+
+
 def nearest_centre(stations: DataFrame, centres: DataFrame) -> DataFrame:
     """Assign every station to the centre at the least Euclidean distance in degrees.
 
-    A tie goes to the smaller zone id. The least distance is taken map-side
-    first, so one row per station and task is shuffled, not one per centre.
+    A tie goes to the smaller zone id. A station's search starts from the smallest
+    grid cell around it that holds a centre. The nearest one is then at most a
+    cell's diagonal away, so only centres up to two cells off are compared, and
+    not every station with every centre.
     """
+    cell, station = ["size", "row", "col"], ["station_id", "grid_zone_id", "station_lat", "station_lng"]
+    stations = stations.withColumnRenamed("zone_id", "grid_zone_id").select(*station)
+    held = centres.select("zone_id", "zone_lat", "zone_lng", F.inline(_grid_cells("zone_lat", "zone_lng")))
+    own = stations.select(*station, F.inline(_grid_cells("station_lat", "station_lng"))).join(held.select(*cell).distinct(), cell, "left_semi")
+    start = own.groupBy(*station).agg(F.min(F.struct(*cell)).alias("cell"))
+    offsets = F.array(*[F.struct(F.lit(float(i)).alias("up"), F.lit(float(j)).alias("right")) for i in range(-2, 3) for j in range(-2, 3)])
+    around = start.select(*station, "cell", F.inline(offsets)).select(
+        *station, "cell.size", (F.col("cell.row") + F.col("up")).alias("row"), (F.col("cell.col") + F.col("right")).alias("col")
+    )
     distance = F.sqrt(F.pow(F.col("station_lat") - F.col("zone_lat"), 2) + F.pow(F.col("station_lng") - F.col("zone_lng"), 2))
-    pairs = stations.withColumnRenamed("zone_id", "grid_zone_id").crossJoin(centres.select("zone_id", "zone_lat", "zone_lng"))
-    best = pairs.groupBy("station_id", "grid_zone_id").agg(F.min(F.struct(distance.alias("distance"), "zone_id")).alias("best"))
+    best = around.join(held, cell).groupBy("station_id", "grid_zone_id").agg(F.min(F.struct(distance.alias("distance"), "zone_id")).alias("best"))
     return best.select("station_id", "grid_zone_id", F.col("best.zone_id").alias("assigned_zone_id"), F.col("best.distance").alias("distance"))
 
 

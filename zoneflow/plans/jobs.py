@@ -25,9 +25,9 @@ from zoneflow.operators import serving as sv
 from zoneflow.operators import stations as st
 from zoneflow.operators import trips as tr
 from zoneflow.operators import weather as wx
-from zoneflow.sources.readers import read_csv_strings, read_parquet, read_trips_csv, read_trips_csv_with_rejects
+from zoneflow.sources.readers import read_parquet, read_trips_csv, read_trips_csv_with_rejects
 from zoneflow.sources.schemas import CLEAN_TRIP_COLUMNS
-from zoneflow.sources.sinks import write_csv, write_parquet
+from zoneflow.sources.sinks import verify_export, write_csv, write_parquet
 
 log = logging.getLogger("zoneflow")
 
@@ -137,8 +137,8 @@ def panel_job(clean: DataFrame, weather: DataFrame, stations: DataFrame, zones:
 def panel_csv_export_job(panel: DataFrame, out: str, tz: str = NEW_YORK, single_file: bool = False) -> JobReport:
     """Write the panel as headed CSV text and re-read it as text; reports rows and columns."""
     write_csv(panel, out, tz=tz, single_file=single_file)
-    back = read_csv_strings(panel.sparkSession, out)
-    figures = {"rows": back.count(), "columns": back.columns}
+    found = verify_export(panel.sparkSession, out).first()
+    figures = {"rows": found["row_count"], "columns": found["columns"]}
     return JobReport("panel_csv_export", {"export": out}, figures).log()
 
 

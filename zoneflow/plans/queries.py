@@ -26,7 +26,15 @@ from zoneflow.operators import trips as tr
 from zoneflow.operators import weather as wx
 from zoneflow.plans import jobs
 from zoneflow.streaming import jobs as sj
-from zoneflow.sources.readers import read_parquet, read_table, read_trip_records, read_weather_obs
+from zoneflow.sources.readers import (
+    read_csv_inferred,
+    read_csv_strings,
+    read_parquet,
+    read_table,
+    read_trip_records,
+    read_weather_csv,
+    read_weather_obs,
+)
 from zoneflow.sources.schemas import CLEAN_TRIP_COLUMNS, PANEL_COLUMNS
 from zoneflow.sources.storage import new_output_dir, shared_root
 
@@ -132,6 +140,13 @@ def clean_weather(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, out)
 
 
+def clean_weather_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: headed weather files below ``folder`` -> clean hourly weather, written; returns the written table."""
+    out = new_output_dir(spark, "clean_weather")
+    jobs.clean_weather_job(read_weather_csv(spark, folder), out)
+    return read_parquet(spark, out)
+
+
 def weather_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """One whole observation per hour: the row with the smallest condition code."""
     return wx.dedupe_weather(read_weather_obs(spark, root), key="dt").select(
@@ -297,7 +312,14 @@ def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Job: the panel as headed CSV text, read back with every column as text."""
     out = new_output_dir(spark, "panel_csv_export")
     jobs.panel_csv_export_job(panel_table(spark, root), out)
-    return spark.read.options(header=True).csv(out)
+    return read_csv_strings(spark, out)
+
+
+def features_from_export(spark: SparkSession, root: str) -> DataFrame:
+    """Job: the feature table as built from the panel's CSV export, whose column types are inferred."""
+    out = new_output_dir(spark, "panel_csv_export")
+    jobs.panel_csv_export_job(panel_table(spark, root), out)
+    return feat.build_features(read_csv_inferred(spark, out))
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from zoneflow.sources.schemas import RAW_TRIP_SCHEMA, TRIP_FIELDS, WEATHER_SCHEMA
 
+# How exports hold text: quotes are doubled, and a field may have line breaks.
+EXPORT_TEXT = {"escape": '"', "multiLine": True}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -79,9 +82,9 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV export with column names from the header and every column as text."""
-    return spark.read.options(header=True).csv(path)
+    return spark.read.options(header=True, **EXPORT_TEXT).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV export with inferred column types (an extra pass over the data)."""
-    return spark.read.options(header=True, inferSchema=True).csv(path)
+    return spark.read.options(header=True, inferSchema=True, **EXPORT_TEXT).csv(path)

@@ -26,14 +26,16 @@ def write_csv(df: DataFrame, path: str, tz: str = NEW_YORK, single_file: bool =
     """Write ``df`` as headed CSV at ``path``, replacing earlier output.
 
     Times are rendered in ``tz`` with their offset, such as
-    ``2023-08-01T08:00:00.000-04:00``; NULL becomes an empty field. One part
+    ``2023-08-01T08:00:00.000-04:00``; NULL becomes an empty field. Text keeps
+    its line breaks and outer spaces, and quotes within it are doubled. One part
     file per task by default; ``single_file`` funnels all rows through one
     task and is only meant for small exports.
     """
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
-        .options(header=True, timeZone=tz, timestampFormat=CSV_TIMESTAMP_FORMAT)
+        .options(header=True, timeZone=tz, timestampFormat=CSV_TIMESTAMP_FORMAT, escape='"')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 
