@@ -15,6 +15,20 @@ def test_language_of_unseen_words(spark):
     assert identify_languages(docs, LanguageModel((), {}, {})).where("lang_pred <> 'und'").count() == 0
 
 
+def test_number_signs_are_no_letters(spark):
+    model = fit_languages(spark.createDataFrame([(i, "one two", "en") for i in range(5)], "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, "\u00bd \u00b2"), (2, "\u2167 _ 7"), (3, "\u00bd one")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()} == {1: "und", 2: "und", 3: "en"}
+
+
+def test_rare_language_is_learnt(spark):
+    common = spark.range(20_000).selectExpr("id AS doc_id", "concat('the word number', char(97 + id % 26), char(97 + id % 17), ' of many') AS text", "'en' AS lang")
+    rare = spark.createDataFrame([(-1, "ein seltenes wort"), (-2, "noch ein wort")], "doc_id long, text string").selectExpr("*", "'de' AS lang")
+    model = fit_languages(common.unionByName(rare), max_rows=1000, max_words=100)
+    docs = spark.createDataFrame([(1, "ein wort"), (2, "the word of many"), (3, "seltene worte")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()} == {1: "de", 2: "en", 3: "de"}
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -23,3 +23,10 @@ def test_next_row_over_many_ranges(spark):
     assert found == {i: (i + 3) % 3000 for i in range(0, 3000, 3)}
     assert with_next(docs.where("doc_id = 3"), ["text"]).first().next_text == "3"
     assert with_next(docs.where("false"), ["text"]).count() == 0
+
+
+def test_likeness_of_a_long_repetitive_text(spark):
+    line = "one line of ten words that comes again and again"
+    docs = spark.createDataFrame([(1, "\n".join([line] * 10_000), "\n".join([line] * 7_500))], "doc_id long, text string, part string")
+    docs = with_fingerprint(with_fingerprint(docs, "text", "sums"), "part", "part_sums")
+    assert likeness(docs, "sums", "part_sums", "near").first().near > 0.99

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.llm.tables import sample_of
+from zoneflow.llm.tables import sample_by
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 BACKOFF = math.log(0.4)
 CACHED_WORDS = 500_000
-WORD = re.compile(r"[^\W\d_]+")
+LETTERS = r"\p{L}+"
+WORD = regex.compile(LETTERS)
 
 
 def _grams(word: str, size: int) -> list[str]:
@@ -62,23 +63,32 @@ class LanguageModel:
 
 
 def _log_frequencies(counts: pd.DataFrame, languages: tuple[str, ...]) -> dict[str, np.ndarray]:
-    """Smoothed log frequency of each ``token`` in each language."""
+    """Smoothed log frequency of each ``token`` in each language.
+
+    An unseen token has the same frequency in all languages, so one with little text gains nothing from it.
+    """
+    if counts.empty:
+        return {}
     table = counts.pivot_table(index="token", columns="lang", values="n", aggfunc="sum", fill_value=0).reindex(columns=languages, fill_value=0)
-    logs = np.log((table.to_numpy(float) + 0.5) / (table.to_numpy(float).sum(axis=0) + 0.5 * len(table) + 1))
+    totals = np.maximum(table.to_numpy(float).sum(axis=0), 1)
+    logs = np.log(table.to_numpy(float) / totals + 0.5 / totals.max())
     return dict(zip(table.index, logs))
 
 
 def fit_languages(labelled: DataFrame, max_rows: int = 20_000, min_count: int = 3, max_words: int = 50_000) -> LanguageModel:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; rows without a language are left out.
 
-    At most about ``max_rows`` documents, chosen by a hash of their id, are
-    counted. Words seen at least ``min_count`` times, the ``max_words`` most
-    frequent, are known as words; the n-grams come from these words.
+    At most about ``max_rows`` documents, chosen by a hash of their id, and the
+    ``max_words`` most frequent words are counted. Both limits are shared out evenly
+    by language, so a rare one is learnt too. The n-grams come from all these
+    words; those seen at least ``min_count`` times are also known as words.
     """
-    rows = sample_of(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), "doc_id", max_rows)
-    words = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("token"))
-    counts = words.groupBy("lang", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
-    counts = counts.orderBy(F.desc("n"), "lang", "token").limit(max_words).toPandas()
+    rows = sample_by(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), "lang", "doc_id", max_rows)
+    words = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("token"))
+    counts = words.groupBy("lang", "token").agg(F.count("*").alias("n"))
+    ranks = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "token")))
+    learnt = max(rows.select("lang").distinct().count(), 1)
+    counts = ranks.where(F.col("rank") <= max(max_words // learnt, 1)).drop("rank").toPandas()
     languages = tuple(sorted(counts["lang"].unique()))
     if not languages:
         return LanguageModel((), {}, {})
@@ -86,7 +96,7 @@ def fit_languages(labelled: DataFrame, max_rows: int = 20_000, min_count: int =
     for size in range(1, LONGEST_GRAM + 1):
         cut = counts.assign(token=[_grams(w, size) for w in counts["token"]]).explode("token").dropna(subset="token")
         grams |= _log_frequencies(cut, languages)
-    return LanguageModel(languages, _log_frequencies(counts, languages), grams)
+    return LanguageModel(languages, _log_frequencies(counts[counts["n"] >= min_count], languages), grams)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

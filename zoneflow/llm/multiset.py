@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXACT_SUMS = 2
-LANE_BITS = 15
-LANES = [at * LANE_BITS for at in range(4)]  # four lanes share each sum
+LANE_BITS = 20
+LANES = [at * LANE_BITS for at in range(3)]  # three lanes share each sum
 LANE_MASK = sum(1 << at for at in LANES)
 MODULUS = 1 << 60
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 PARTS_PER_PARTITION = 4
+PART_ROWS = 100_000
 LARGEST_ID = (1 << 63) - 1
 
 
@@ -57,7 +58,11 @@ def combine(left: Column, right: Column, sign: int = 1) -> Column:
 
 
 def _centred(fingerprint: Column) -> Column:
-    """How far each lane is from half the number of word pairs; lanes that wrapped round come out right."""
+    """How far each lane is from half the number of word pairs.
+
+    Lanes that wrapped round come out right up to half a million, which only one
+    line repeated over a million words can pass.
+    """
     half = 1 << (LANE_BITS - 1)
     count = F.element_at(fingerprint, EXACT_SUMS + 1)
     lane = lambda s, at: F.shiftright(s, at).bitwiseAND(F.lit(2 * half - 1))
@@ -89,7 +94,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """
     spark = docs.sparkSession
     ids = docs.select(F.coalesce("doc_id", F.lit(LARGEST_ID)).alias("_id"))
-    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), ids.count() // PART_ROWS)
     cuts = ids.agg(F.percentile_approx("_id", [i / parts for i in range(1, parts)], 20 * parts)).first()[0] or []
     splits = [float("-inf"), *sorted({0.0, *map(float, cuts)}), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="_at", outputCol="_part")

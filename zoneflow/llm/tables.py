@@ -27,3 +27,11 @@ def hash_limit(rows: int, total: int) -> int:
 def sample_of(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, chosen by a hash of ``key``; all of them where there are fewer."""
     return df.where(F.xxhash64(F.lit("sample"), key) <= F.lit(max(hash_limit(rows, df.count()), -(1 << 63))))
+
+
+def sample_by(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """Like :func:`sample_of`, with the same share of ``rows`` for each ``group``; all rows of those with fewer."""
+    sizes = df.groupBy(group).agg(F.count("*").alias("_size"))
+    share = rows / max(sizes.count(), 1)
+    place = F.xxhash64(F.lit("sample"), key) / F.lit(2.0**64) + 0.5
+    return df.join(sizes, group).where(place * F.col("_size") <= share).drop("_size")
