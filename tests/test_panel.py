@@ -25,7 +25,10 @@ def test_small_panel(spark):
     ).select("start_station_id", F.timestamp_seconds("s").alias("started_at_full"), "end_station_id", F.timestamp_seconds("e").alias("ended_at_full"))
     demand = pn.zone_demand(pn.station_demand(trips), stations)
     supply = pn.zone_supply(pn.station_supply(trips), stations)
-    panel = pn.build_panel(pn.zone_time_grid(zones, weather), demand, supply)
+    counts = lambda df, name: {(r.zone_id, (r.e - hour(0)) // 3600): r[name] for r in df.withColumn("e", F.unix_seconds("time")).collect()}
+    assert counts(demand, "demand") == {(1, 10): 2, (2, 12): 1}
+    assert counts(supply, "supply") == {(2, 11): 1, (1, 12): 1}
+    panel = pn.panel_from_trips(pn.zone_time_grid(zones, weather), trips, stations)
     got = {(r.zone_id, (r.e - hour(0)) // 3600): (r.demand, r.supply) for r in panel.withColumn("e", F.unix_seconds("time")).collect()}
     assert got == {(1, 10): (2, 0), (1, 11): (0, 0), (2, 10): (0, 0), (2, 11): (0, 1)}
 

@@ -116,23 +116,13 @@ def daily_bikes_needed(zone_counts: DataFrame, tz: str = NEW_YORK) -> DataFrame:
 
 
 def panel_from_trips(grid: DataFrame, clean: DataFrame, stations: DataFrame) -> DataFrame:
-    """The dense panel straight from clean trips: one trip scan, then the grid join."""
-    counts = zone_counts_from_stations(trip_end_counts(clean), stations)
-    return select_panel(zero_fill(grid.join(counts, on=["zone_id", "time"], how="left")))
-
+    """The dense panel straight from clean trips: one trip scan, then the grid join.
 
-def zone_hour_counts(demand: DataFrame, supply: DataFrame) -> DataFrame:
-    """Departures and arrivals per (zone, hour) where either occurs, 0 for the other.
-
-    Both inputs come out of aggregations keyed by (zone_id, time), so the
-    full outer join reuses their partitioning without another shuffle.
+    Grid rows without trips count zero. Trips in an hour without weather, or at
+    an unknown station, count nowhere. Weather NULLs stay; the two counts are never NULL.
     """
-    return demand.join(supply, on=["zone_id", "time"], how="full_outer").select(
-        "zone_id",
-        "time",
-        F.coalesce("demand", F.lit(0)).cast("long").alias("demand"),
-        F.coalesce("supply", F.lit(0)).cast("long").alias("supply"),
-    )
+    counts = zone_counts_from_stations(trip_end_counts(clean), stations)
+    return select_panel(zero_fill(grid.join(counts, on=["zone_id", "time"], how="left")))
 
 
 def zone_time_grid(zones: DataFrame, weather: DataFrame) -> DataFrame:
@@ -142,13 +132,3 @@ def zone_time_grid(zones: DataFrame, weather: DataFrame) -> DataFrame:
     the number of rides. Extra weather columns are carried along.
     """
     return zones.select("zone_id", "zone_lat", "zone_lng").crossJoin(weather)
-
-
-def build_panel(grid: DataFrame, demand: DataFrame, supply: DataFrame) -> DataFrame:
-    """The dense panel: grid rows with their zone-hour counts, zeros where none.
-
-    Trips in an hour without weather, or at an unknown station, count
-    nowhere. Weather NULLs stay; the two counts are never NULL.
-    """
-    counts = zone_hour_counts(demand, supply)
-    return select_panel(zero_fill(grid.join(counts, on=["zone_id", "time"], how="left")))
