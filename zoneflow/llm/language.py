@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ LONGEST_GRAM = 4
 BACKOFF = math.log(0.4)
 CACHED_WORDS = 500_000
 LETTERS = r"\p{L}+"
-WORD = regex.compile(LETTERS)
+WORD = re.compile(r"[^\W\d_]+")  # faster, but takes number signs such as \u00bd for letters
 
 
 def _grams(word: str, size: int) -> list[str]:
@@ -48,7 +49,10 @@ class LanguageModel:
 
     def predict(self, text: str | None, known: dict[str, np.ndarray]) -> tuple[str, float]:
         """The likeliest language and its probability; ``known`` remembers the scores of words."""
-        words = Counter(WORD.findall((text or "").lower()))
+        text = (text or "").lower()
+        words = Counter(WORD.findall(text))
+        if not all(map(str.isalpha, words)):
+            words = Counter(regex.findall(LETTERS, text))
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))

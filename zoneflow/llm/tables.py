@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from zoneflow.sources.storage import new_output_dir
 
 
+MOST_BROADCAST = 10_000
+
+
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder, and read back.
 
@@ -32,6 +35,9 @@ def sample_of(df: DataFrame, key: str, rows: int) -> DataFrame:
 def sample_by(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
     """Like :func:`sample_of`, with the same share of ``rows`` for each ``group``; all rows of those with fewer."""
     sizes = df.groupBy(group).agg(F.count("*").alias("_size"))
-    share = rows / max(sizes.count(), 1)
+    groups = sizes.count()
+    share = rows / max(groups, 1)
+    if groups <= MOST_BROADCAST:  # spares the rows a shuffle by group
+        sizes = F.broadcast(sizes)
     place = F.xxhash64(F.lit("sample"), key) / F.lit(2.0**64) + 0.5
     return df.join(sizes, group).where(place * F.col("_size") <= share).drop("_size")
