@@ -53,3 +53,9 @@ def test_look_alikes_are_added(spark):
     added = {texts[r.doc_id][s.start : s.end] for r in found for s in r.added}
     assert all(any(t in a for a in added) for t in look_alikes), added
     assert len(added) == len(look_alikes), added
+
+
+def test_few_examples_among_many_documents_are_learnt(spark):
+    known = "concat('call +1 (212) 555-01', 10 + id DIV 20000, ' or write to ann.b@mail.example.org, id=ab', id, '4170998c')"
+    docs = spark.range(400_000).selectExpr("id AS doc_id", f"IF(id % 20000 = 0, {known}, 'nothing') AS text")
+    assert fit_selector(docs).trees
