@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 
+from zoneflow.operators.trips import ids_with_versions, merge_versions
 from zoneflow.plans import jobs
 from zoneflow.sources.schemas import CLEAN_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 
@@ -56,3 +58,15 @@ def test_every_record_is_accounted_for(merged):
     }
     assert [r.line for r in merged["records"].where("reason = 'fields'").collect()] == ["cut,short"]
     assert merged["records"].where("reason = 'malformed'").first().started_at_text == "31/07/2023 18:05"
+
+
+def test_whole_rows_are_shuffled_by_id_only(spark):
+    rows = [("a", None, "x"), ("a", "x", None), ("b", None, "x"), ("b", None, "x"), (None, "x", "x"), (None, "y", "x")]
+    trips = spark.createDataFrame(rows, "ride_id string, ended_at string, name string")
+    several = ids_with_versions(trips)
+    assert [r.ride_id for r in several.collect()] == ["a"]
+    merged = merge_versions(trips, trips.join(several, "ride_id", "left_semi").distinct())
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", "x", None, 2, 2), ("b", None, "x", 2, 1)]
+    plan = merge_versions(trips, trips.limit(0))._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert keys and all(re.fullmatch(r"ride_id#\d+L?", k) for k in keys), keys

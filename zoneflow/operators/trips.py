@@ -99,16 +99,24 @@ def clean_trips(records: DataFrame, lo: float = 0.0, hi: float = 24.0) -> DataFr
     return hour_buckets(filter_valid_trips(trip_duration(records), lo, hi)).select(*CLEAN_TRIP_COLUMNS)
 
 
-def merge_versions(trips: DataFrame) -> DataFrame:
+def ids_with_versions(trips: DataFrame) -> DataFrame:
+    """The ``ride_id`` of every trip whose rows differ, told by their hashes."""
+    digest = F.xxhash64(*trips.columns, *(F.col(c).isNull() for c in trips.columns))
+    found = trips.groupBy("ride_id").agg(F.min(digest).alias("least"), F.max(digest).alias("most"))
+    return found.where("ride_id IS NOT NULL AND least < most").select("ride_id")
+
+
+def merge_versions(trips: DataFrame, versions: DataFrame) -> DataFrame:
     """Each trip once: per ``ride_id``, one whole row, ``row_count`` and the number of different ``versions``.
 
-    Of several versions, the one that ends last is kept; of those, the greatest
-    in column order. Rows without a ``ride_id`` are left out. Equal rows are
-    counted before they are shuffled by id.
+    ``versions`` has the different rows of the trips that have several. The one
+    that ends last is kept; of those, the greatest in column order. Rows
+    without a ``ride_id`` are left out. Rows of one id are merged before they
+    are shuffled, and whole rows are shuffled only once.
     """
     others = ["ended_at", *(c for c in trips.columns if c not in ("ride_id", "ended_at"))]
-    distinct = trips.filter(F.col("ride_id").isNotNull()).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    merged = distinct.groupBy("ride_id").agg(
-        F.max(F.struct(*others)).alias("_kept"), F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("versions")
-    )
-    return merged.select("ride_id", "_kept.*", "row_count", "versions").select(*trips.columns, "row_count", "versions")
+    known = trips.filter(F.col("ride_id").isNotNull())
+    merged = known.groupBy("ride_id").agg(F.max(F.struct(*others)).alias("_kept"), F.count(F.lit(1)).alias("row_count"))
+    counts = versions.groupBy("ride_id").agg(F.count(F.lit(1)).alias("_versions"))
+    rows = merged.join(counts, "ride_id", "left").select("ride_id", "_kept.*", "row_count", F.coalesce("_versions", F.lit(1)).alias("versions"))
+    return rows.select(*trips.columns, "row_count", "versions")

@@ -206,10 +206,14 @@ def merge_deliveries_job(records: DataFrame, folder: str, out: str, tz: str = NE
     counted, rows = _counted(judged.withColumn("state", state), "delivered_records")
     write_parquet(counted, f"{out}/records", partition_by=["state"])
     clean = read_parquet(spark, f"{out}/records").where("state = 'clean'").select(*CLEAN_TRIP_COLUMNS)
-    write_parquet(tr.merge_versions(clean), f"{out}/trips")
+    several = tr.ids_with_versions(clean).cache()
+    try:
+        several.count()  # with its size known, a short list is broadcast and no trip shuffled
+        write_parquet(clean.join(several, "ride_id", "left_semi").distinct(), f"{out}/versions")
+    finally:
+        several.unpersist()
+    write_parquet(tr.merge_versions(clean, read_parquet(spark, f"{out}/versions")), f"{out}/trips")
     trips = read_parquet(spark, f"{out}/trips")
-    several = trips.where("versions > 1").select("ride_id")
-    write_parquet(clean.join(several, "ride_id", "left_semi").distinct(), f"{out}/versions")
     outputs = {name: f"{out}/{name}" for name in ("trips", "versions", "records")}
     return JobReport("merge_trip_deliveries", outputs, {"records": rows.get["rows"], "trips": trips.count()}).log()
 
