@@ -31,3 +31,17 @@ def test_same_as_counting_every_window(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    shared = " ".join(f"s{i}" for i in range(50))
+    docs = spark.createDataFrame([(n, f"a{n} {shared} b{n}") for n in range(20)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        cut = remove_repeats(docs)
+        assert {r.kept_text for r in cut.collect()} == {f"a{n} b{n}" for n in range(20)}
+        cut.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ReusedExchange" in capsys.readouterr().out
