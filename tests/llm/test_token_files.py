@@ -16,6 +16,7 @@ from zoneflow.llm.tokens import word_encoder
 ODD_TEXTS = [
     None, "", " ", "a   b", "  x", "x  ", " \n  b\n\n c", "!\x1c a\x1c", "  a　b", "it's <|endoftext|> ok", "é e ́x",
     "İI ΣΑΣ Σ x", "a\r\n b\t \tc", "\u0085x  y", "１２ 3½²", "'s 'S '", "日本 語", "# # end", "Don't (foo) e.g. x1,5% _a_b. \nIT'S\n\nA a\n a½, e\u0301. ı,", "long" * 3000, "word " * 5000,
+    "a\n \nb", "a \n b\n ", "a\n  ", "x \0 y\0 z", "Éß ªµ ÀÿÞ× \nÖl Ǆ é\u0301", " . a, (b) c). d",
 ]
 
 
@@ -63,6 +64,23 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_each_block_is_coded_once(spark, tmp_path, monkeypatch):
+    log = f"{tmp_path}/coded"
+
+    class Logged(FrequencyTable):
+        def encode(self, ids):
+            with open(log, "a") as file:
+                file.write(f"{len(ids)}\n")
+            return FrequencyTable.encode(self, ids)
+
+    table = lambda counts: Logged(*counts.toPandas()[["token", "n"]].to_numpy().T)
+    monkeypatch.setattr("zoneflow.llm.token_files._frequency_table", table)
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    write_token_files(docs, _path("byte_bpe_50k.json"), f"{tmp_path}/files")
+    with open(log) as file:
+        assert len(file.readlines()) == spark.read.parquet(f"{tmp_path}/files/blocks").count()
+
+
 def test_query_over_a_delivered_table(spark, data_dir):
     result = coded_token_files(spark, f"{data_dir}/odd")
     assert result.dtypes == [("doc_id", "bigint"), ("start", "bigint"), ("n_tokens", "bigint"), ("ids_crc32", "bigint")]
